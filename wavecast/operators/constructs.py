@@ -88,16 +88,19 @@ def fill_with_group_mean(rows: DataFrame, cols: list[str], suffix: str = "_1",
 
 
 def construct_scores(rows: DataFrame, spec: list[Construct], source_suffix: str = "_1",
-                     out_suffix: str = "_score") -> DataFrame:
-    """``<construct>_score``: mean of the members' filled item scores, for item constructs."""
+                     out_suffix: str = "_score", prefix: str = "") -> DataFrame:
+    """``<construct>_score``: mean of the members' filled item scores, for item constructs.
+
+    ``prefix`` selects another version of the scores (``orig_`` for rolled ones).
+    """
     return rows.withColumns({
-        f"{c.name}{out_suffix}": row_mean([score_name(m) + source_suffix for m in c.members])
+        f"{prefix}{c.name}{out_suffix}": row_mean([prefix + score_name(m) + source_suffix for m in c.members])
         for c in item_constructs(spec)
     })
 
 
 def composite_score(rows: DataFrame, spec: list[Construct], score_suffix: str = "_score",
-                    keys: tuple[str, ...] = ("crt", "rating")) -> DataFrame:
+                    keys: tuple[str, ...] = ("crt", "rating"), prefix: str = "") -> DataFrame:
     """The composite construct's score from its member constructs' scores.
 
     A null member score takes that score's unweighted mean over the same rated
@@ -106,10 +109,10 @@ def composite_score(rows: DataFrame, spec: list[Construct], score_suffix: str =
     comp = next((c for c in spec if c.name == COMPOSITE_CONSTRUCT), None)
     if comp is None:
         return rows
-    members = [f"{m}{score_suffix}" for m in comp.members]
+    members = [f"{prefix}{m}{score_suffix}" for m in comp.members]
     filled = fill_with_group_mean(rows, members, suffix="__filled", keys=keys)
     return filled.withColumn(
-        f"{COMPOSITE_CONSTRUCT}{score_suffix}", row_mean([f"{m}__filled" for m in members])
+        f"{prefix}{COMPOSITE_CONSTRUCT}{score_suffix}", row_mean([f"{m}__filled" for m in members])
     ).drop(*[f"{m}__filled" for m in members])
 
 

@@ -99,7 +99,7 @@ def awareness_by_audience(spark: SparkSession, root: str, crt: int = DEFAULT_WAV
 
 
 def awareness_report(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,
-                     out_path: str | None = None) -> DataFrame:
+                     out_path: str | None = None, clean: DataFrame | None = None) -> DataFrame:
     """The awareness report of one wave, written as a tab-separated file with header.
 
     Audiences that cannot be reported (qualifier column absent or never met) are
@@ -107,7 +107,8 @@ def awareness_report(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,
     """
     audiences = _audiences(spark, root)
     respondents = wave_respondents(spark, root, crt)
-    rated = inputs.clean_rating_rows(spark, root).where(F.col("crt") == crt)
+    clean = clean if clean is not None else inputs.clean_rating_rows(spark, root)
+    rated = clean.where(F.col("crt") == crt)
     report = awr.attach_rated_companies(awr.awareness_by_audience(respondents, audiences), rated)
     path = out_path or staging_path(spark, f"awareness_{crt}")
     coverage = aud.audience_coverage(respondents, audiences)

@@ -50,46 +50,67 @@ def _write(spark: SparkSession, rows: DataFrame, name: str, out_path: str | None
     return spark.read.parquet(path)
 
 
-def platform_rows(spark: SparkSession, root: str, crt: int) -> DataFrame:
+def platform_rows(spark: SparkSession, root: str, crt: int, scored: DataFrame | None = None) -> DataFrame:
     audiences = aud.audience_spec(inputs.audience_definitions(spark, root))
-    return aud.fan_out_audiences(score_wave(spark, root, crt), audiences)
+    scored = scored if scored is not None else score_wave(spark, root, crt)
+    return aud.fan_out_audiences(scored, audiences)
 
 
-def publish_platform_file(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,
-                          out_path: str | None = None) -> DataFrame:
-    """The reporting extract per audience under the platform_file contract, 99 for missing integers."""
+def platform_file(spark: SparkSession, root: str, scored: DataFrame) -> DataFrame:
+    """The platform extract of scored rows (not yet written)."""
     spec = construct_spec(inputs.construct_items(spark, root))
     dims = [c.name for c in spec] + [f"{c.name}_multi" for c in spec if c.name != PULSE_CONSTRUCT]
     columns = contract_columns(inputs.output_columns(spark, root), "platform_file")
-    table = platform_table(platform_rows(spark, root, crt), columns, dims)
+    return platform_table(platform_rows(spark, root, 0, scored), columns, dims)
+
+
+def publish_platform_file(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,
+                          out_path: str | None = None) -> DataFrame:
+    """The reporting extract per audience under the platform_file contract, 99 for missing integers."""
+    table = platform_file(spark, root, score_wave(spark, root, crt))
     return _write(spark, table, f"platform_file_{crt}", out_path)
 
 
-def driver_rows(spark: SparkSession, root: str, crt: int, seed: int = MODELING_SAMPLE_SEED) -> DataFrame:
-    """Scored rows of a wave with imputed answers, constructs and ESG, per audience, with the sample flag."""
+def imputed_scored(spark: SparkSession, root: str, scored: DataFrame) -> DataFrame:
+    """Scored rows with EM-imputed answers, imputed constructs and imputed ESG scores."""
     spec = construct_spec(inputs.construct_items(spark, root))
-    imputed = imputed_constructs(em_impute(score_wave(spark, root, crt), battery_spec()), spec)
-    imputed = esg_scores(imputed, lambda item: f"{item}_imp", "_imp")
+    imputed = imputed_constructs(em_impute(scored, battery_spec()), spec)
+    return esg_scores(imputed, lambda item: f"{item}_imp", "_imp")
+
+
+def driver_rows(spark: SparkSession, root: str, crt: int, seed: int = MODELING_SAMPLE_SEED,
+                imputed: DataFrame | None = None) -> DataFrame:
+    """Scored rows of a wave with imputed answers, constructs and ESG, per audience, with the sample flag."""
+    if imputed is None:
+        imputed = imputed_scored(spark, root, score_wave(spark, root, crt))
     audiences = aud.audience_spec(inputs.audience_definitions(spark, root))
     sampled = aud.modeling_sample(aud.fan_out_audiences(imputed, audiences), seed=seed)
     return sampled.withColumnRenamed("modeling_sample", "modeling_sample_$")
 
 
+def driver_file(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    columns = contract_columns(inputs.output_columns(spark, root), "driver_file")
+    return conform_schema(rows, columns, "error", set(DRIVER_INTEGERS))
+
+
+def imputation_file(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    rows = rows.withColumns({"study": F.lit(5), "unique_respondent": F.col("`unique_respondent_all_$`")})
+    columns = contract_columns(inputs.output_columns(spark, root), "imputation_file")
+    return conform_schema(rows, columns, "99")
+
+
 def publish_driver_file(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,
                         out_path: str | None = None, seed: int = MODELING_SAMPLE_SEED) -> DataFrame:
     """The imputed modelling extract per audience under the driver_file contract."""
-    columns = contract_columns(inputs.output_columns(spark, root), "driver_file")
-    table = conform_schema(driver_rows(spark, root, crt, seed), columns, "error", set(DRIVER_INTEGERS))
+    table = driver_file(spark, root, driver_rows(spark, root, crt, seed))
     return _write(spark, table, f"driver_file_{crt}", out_path)
 
 
 def publish_imputation_file(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,
                             out_path: str | None = None, seed: int = MODELING_SAMPLE_SEED) -> DataFrame:
     """The driver extract's rows under the imputation_file contract, with demographics; absent columns 99."""
-    rows = driver_rows(spark, root, crt, seed).withColumns({
-        "study": F.lit(5), "unique_respondent": F.col("`unique_respondent_all_$`")})
-    columns = contract_columns(inputs.output_columns(spark, root), "imputation_file")
-    return _write(spark, conform_schema(rows, columns, "99"), f"imputation_file_{crt}", out_path)
+    table = imputation_file(spark, root, driver_rows(spark, root, crt, seed))
+    return _write(spark, table, f"imputation_file_{crt}", out_path)
 
 
 def export_labelled_ratings(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,

@@ -33,11 +33,15 @@ DEFAULT_WAVE = 96
 ARCHIVE_WAVE = 91
 
 
-def unrolled_rows(spark: SparkSession, root: str, waves: list[int]) -> DataFrame:
-    """Clean rating rows of ``waves`` with constructs, unrolled scores, weights and global ids."""
+def unrolled_rows(spark: SparkSession, root: str, waves: list[int], clean: DataFrame | None = None) -> DataFrame:
+    """Clean rating rows of ``waves`` with constructs, unrolled scores, weights and global ids.
+
+    ``clean`` may be a saved table of clean rating rows; otherwise they are derived.
+    """
     spec = construct_spec(inputs.construct_items(spark, root))
     cb = inputs.codebook(spark, root)
-    rows = inputs.clean_rating_rows(spark, root).where(F.col("crt").isin(*waves))
+    clean = clean if clean is not None else inputs.clean_rating_rows(spark, root)
+    rows = clean.where(F.col("crt").isin(*waves))
     rated = construct_ratings(rows, spec)
     scored = standardise_scores(rated, cb, all_battery_items() + list(OPTIONAL_ITEMS))
     weighted = cap_weights(rake_weights(scored, cb))
@@ -55,7 +59,8 @@ def history_means(spark: SparkSession, root: str, feed_rows: DataFrame, crt: int
     return from_feed.unionByName(from_archive) if from_archive is not None else from_feed
 
 
-def score_wave(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE, roll: bool = True) -> DataFrame:
+def score_wave(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE, roll: bool = True,
+               clean: DataFrame | None = None) -> DataFrame:
     """The scored table of one wave (not yet written).
 
     Order: constructs, standardised scores, weights, ids, rolling (optional),
@@ -65,7 +70,7 @@ def score_wave(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE, roll: bo
     """
     spec = construct_spec(inputs.construct_items(spark, root))
     rolled = rolled_score_columns()
-    feed_rows = unrolled_rows(spark, root, [crt - 2, crt - 1, crt] if roll else [crt])
+    feed_rows = unrolled_rows(spark, root, [crt - 2, crt - 1, crt] if roll else [crt], clean)
     rows = feed_rows.where(F.col("crt") == crt)
     if roll:
         deltas = rol.rolling_deltas(history_means(spark, root, feed_rows, crt), rolled, crt)

@@ -62,14 +62,21 @@ def respondent_rank(rows: DataFrame) -> DataFrame:
     return rows.join(ranked, ["crt", "country", "coderesp"], "left")
 
 
-def global_ids(rows: DataFrame) -> DataFrame:
+def global_ids(rows: DataFrame, key: tuple[str, ...] = ("response_id", "ratingorder")) -> DataFrame:
     """``global_id`` from wave, country, respondent rank, slot and position in the wave.
 
     Position: 0-based, rows of a wave ordered by country, coderesp, ratingorder,
     response_id.  Fields overlap when a part exceeds its width (country >= 10,
-    rank >= 100, position >= 1e6); ids are then not guaranteed unique.
+    rank >= 100, position >= 1e6); ids are then not guaranteed unique.  Ids are
+    computed on a key-only projection and joined back on ``key``, so the sort and
+    the checkpoint carry a few columns, not whole rows.
     """
-    ranked = rows if "rcoderes" in rows.columns else respondent_rank(rows)
+    from wavecast.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    cols = list(dict.fromkeys(["crt", "country", "coderesp", "ratingorder", "response_id", *key]))
+    keys = rows.select(*cols).checkpoint(eager=True)
+    ranked = respondent_rank(keys)
     placed = position_within(ranked, ["crt"], ["country", "coderesp", "ratingorder", "response_id"], "_idx")
     gid = (
         F.lit(GLOBAL_ID_BASE)
@@ -79,7 +86,8 @@ def global_ids(rows: DataFrame) -> DataFrame:
         + F.col("ratingorder").cast("long") * F.lit(GLOBAL_ID_SLOT)
         + F.col("_idx")
     )
-    return placed.withColumn("global_id", gid).drop("_idx")
+    ids = placed.select(*key, gid.alias("global_id"), "rcoderes")
+    return rows.drop("global_id", "rcoderes").join(ids, list(key), "left")
 
 
 def first_respondent_row(rows: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def publish_platform_file(spark: SparkSession, root: str, crt: int = DEFAULT_WAV
 def imputed_scored(spark: SparkSession, root: str, scored: DataFrame) -> DataFrame:
     """Scored rows with EM-imputed answers, imputed constructs and imputed ESG scores."""
     spec = construct_spec(inputs.construct_items(spark, root))
-    imputed = imputed_constructs(em_impute(scored, battery_spec()), spec)
+    imputed = imputed_constructs(em_impute(scored, battery_spec(), key=("response_id", "ratingorder")), spec)
     return esg_scores(imputed, lambda item: f"{item}_imp", "_imp")
 
 

@@ -83,7 +83,7 @@ def test_raking_example():
     counts[1] = [30, 20]
     w, ok = ipf_cells(counts, np.array([0.4, 0.6, 0.0, 0.0, 0.0]), np.array([0.5, 0.5]))
     assert ok
-    assert w[:2].tolist() == pytest.approx([[2 / 3, 1.0], [1.0, 1.5]], abs=1e-6)
+    assert w[:2].ravel().tolist() == pytest.approx([2 / 3, 1.0, 1.0, 1.5], abs=1e-6)
 
 
 def test_raking_meets_margins_and_mean_one():

@@ -100,20 +100,25 @@ def construct_scores(rows: DataFrame, spec: list[Construct], source_suffix: str
 
 
 def composite_score(rows: DataFrame, spec: list[Construct], score_suffix: str = "_score",
-                    keys: tuple[str, ...] = ("crt", "rating"), prefix: str = "") -> DataFrame:
+                    keys: tuple[str, ...] = ("crt", "rating"), prefixes: tuple[str, ...] = ("",)) -> DataFrame:
     """The composite construct's score from its member constructs' scores.
 
     A null member score takes that score's unweighted mean over the same rated
-    company in the wave; the composite is the mean of the filled members.
+    company in the wave; the composite is the mean of the filled members.  Each
+    of ``prefixes`` names a version of the scores (``orig_`` for rolled ones); all
+    versions share one aggregate and one join.
     """
     comp = next((c for c in spec if c.name == COMPOSITE_CONSTRUCT), None)
     if comp is None:
         return rows
-    members = [f"{prefix}{m}{score_suffix}" for m in comp.members]
-    filled = fill_with_group_mean(rows, members, suffix="__filled", keys=keys)
-    return filled.withColumn(
-        f"{prefix}{COMPOSITE_CONSTRUCT}{score_suffix}", row_mean([f"{m}__filled" for m in members])
-    ).drop(*[f"{m}__filled" for m in members])
+    members = {p: [f"{p}{m}{score_suffix}" for m in comp.members] for p in prefixes}
+    flat = [m for ms in members.values() for m in ms]
+    filled = fill_with_group_mean(rows, flat, suffix="__filled", keys=keys)
+    out = filled.withColumns({
+        f"{p}{COMPOSITE_CONSTRUCT}{score_suffix}": row_mean([f"{m}__filled" for m in ms])
+        for p, ms in members.items()
+    })
+    return out.drop(*[f"{m}__filled" for m in flat])
 
 
 def global_mean_fill(rows: DataFrame, spec: list[Construct], prefix: str = "q320",

@@ -69,13 +69,14 @@ def global_ids(rows: DataFrame, key: tuple[str, ...] = ("response_id", "ratingor
     response_id.  Fields overlap when a part exceeds its width (country >= 10,
     rank >= 100, position >= 1e6); ids are then not guaranteed unique.  Ids are
     computed on a key-only projection and joined back on ``key``, so the sort and
-    the checkpoint carry a few columns, not whole rows.
+    the checkpoint carry a few columns, not whole rows.  Copies of a row (same key)
+    share one id, and each copy keeps exactly one.
     """
     from wavecast.session import checkpoint_root
 
     checkpoint_root(rows.sparkSession)
     cols = list(dict.fromkeys(["crt", "country", "coderesp", "ratingorder", "response_id", *key]))
-    keys = rows.select(*cols).checkpoint(eager=True)
+    keys = rows.select(*cols).dropDuplicates(list(key)).checkpoint(eager=True)
     ranked = respondent_rank(keys)
     placed = position_within(ranked, ["crt"], ["country", "coderesp", "ratingorder", "response_id"], "_idx")
     gid = (

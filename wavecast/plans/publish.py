@@ -25,7 +25,7 @@ from wavecast.operators.scoring import esg_scores
 from wavecast.plans import inputs
 from wavecast.plans.imputation import imputed_constructs
 from wavecast.plans.waves import DEFAULT_WAVE, score_wave
-from wavecast.session import staging_path
+from wavecast.session import cut_lineage, staging_path
 from wavecast.sources.tables import score_archive, wave_responses
 from wavecast.spec import MODELING_SAMPLE_SEED
 
@@ -82,7 +82,7 @@ def driver_rows(spark: SparkSession, root: str, crt: int, seed: int = MODELING_S
                 imputed: DataFrame | None = None) -> DataFrame:
     """Scored rows of a wave with imputed answers, constructs and ESG, per audience, with the sample flag."""
     if imputed is None:
-        imputed = imputed_scored(spark, root, score_wave(spark, root, crt))
+        imputed = cut_lineage(imputed_scored(spark, root, score_wave(spark, root, crt)))
     audiences = aud.audience_spec(inputs.audience_definitions(spark, root))
     sampled = aud.modeling_sample(aud.fan_out_audiences(imputed, audiences), seed=seed)
     return sampled.withColumnRenamed("modeling_sample", "modeling_sample_$")

@@ -27,6 +27,7 @@ from wavecast.operators.scoring import (
 )
 from wavecast.operators.weighting import cap_weights, empty_cells, pad_empty_cells, rake_weights
 from wavecast.plans.inputs import clean_rating_rows, codebook, construct_items
+from wavecast.session import cut_lineage
 from wavecast.spec import (
     ESG_FACTORS,
     ESG_PILLARS,
@@ -51,7 +52,7 @@ def scored_rows(spark: SparkSession, root: str, with_optional: bool = True) -> D
 
 def weighted_rows(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows with raked, capped weights."""
-    scored = scored_rows(spark, root)
+    scored = cut_lineage(scored_rows(spark, root))
     return cap_weights(rake_weights(scored, codebook(spark, root)))
 
 

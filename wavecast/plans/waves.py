@@ -25,7 +25,7 @@ from wavecast.operators.ids import first_respondent_row, global_ids
 from wavecast.operators.scoring import pulse_band, resolve_industry, standardise_scores, touchpoints
 from wavecast.operators.weighting import cap_weights, rake_weights
 from wavecast.plans import inputs
-from wavecast.session import collect_small, staging_path
+from wavecast.session import collect_small, cut_lineage, staging_path
 from wavecast.sources.tables import SCORE_ARCHIVE_SCHEMA, score_archive
 from wavecast.spec import OPTIONAL_ITEMS, all_battery_items, rolled_score_columns, score_columns, score_name
 
@@ -41,11 +41,11 @@ def unrolled_rows(spark: SparkSession, root: str, waves: list[int], clean: DataF
     spec = construct_spec(inputs.construct_items(spark, root))
     cb = inputs.codebook(spark, root)
     clean = clean if clean is not None else inputs.clean_rating_rows(spark, root)
-    rows = clean.where(F.col("crt").isin(*waves))
+    rows = cut_lineage(clean.where(F.col("crt").isin(*waves)))
     rated = construct_ratings(rows, spec)
     scored = standardise_scores(rated, cb, all_battery_items() + list(OPTIONAL_ITEMS))
     weighted = cap_weights(rake_weights(scored, cb))
-    return global_ids(weighted)
+    return cut_lineage(global_ids(weighted))
 
 
 def history_means(spark: SparkSession, root: str, feed_rows: DataFrame, crt: int) -> DataFrame:
@@ -80,9 +80,8 @@ def score_wave(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE, roll: bo
     items = [score_name(i) for i in all_battery_items()]
     rows = fill_with_group_mean(rows, items + [f"orig_{s}" for s in items])
     rows = construct_scores(rows, spec)
-    rows = construct_scores(rows, spec, prefix="orig_")
-    rows = composite_score(rows, spec)
-    rows = composite_score(rows, spec, prefix="orig_")
+    rows = cut_lineage(construct_scores(rows, spec, prefix="orig_"))
+    rows = composite_score(rows, spec, prefixes=("", "orig_"))
     rows = rows.withColumn("pulse_band", pulse_band(F.col("pulse_g_reb")))
     rows = finalise_dimensions(rows, spec)
     rows = touchpoints(rows)

@@ -47,3 +47,14 @@ def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"lookup table exceeds {max_rows} rows; it is not a lookup")
     return rows
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from the saved copy.
+
+    Used where a plan forks (an aggregate joined back to its own input): the
+    branches then read the saved rows instead of each recomputing the upstream
+    plan, and a lost executor does not send the job back to the raw files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wavecast.functions.values import canonical_text, value_class
+from wavecast.functions.sqltext import canonical_text, ident, select_sql, text, value_class
 
 WAVES = ("previous", "current")
 
@@ -31,11 +32,10 @@ def tag_waves(current: DataFrame, previous: DataFrame) -> DataFrame:
 
 def non_null_counts(tagged: DataFrame, columns: list[str]) -> DataFrame:
     """Long table (wave, column_name, non_null, rows) from one wide aggregate per wave."""
-    wide = tagged.groupBy("_wave").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in columns]
-    )
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null")) for c in columns])
-    return wide.select("_wave", F.col("_rows").alias("rows"), F.inline(pairs))
+    counts = [f"count({ident(c)}) AS _n{i}" for i, c in enumerate(columns)]
+    wide = select_sql(tagged, ["_wave", "count(1) AS _rows", *counts], group_by=["_wave"])
+    pairs = ", ".join(f"named_struct('column_name', {text(c)}, 'non_null', _n{i})" for i, c in enumerate(columns))
+    return select_sql(wide, ["_wave", "_rows AS rows", f"inline(array({pairs}))"])
 
 
 def present_columns(counts: DataFrame) -> DataFrame:
@@ -53,24 +53,56 @@ def column_drift(presence: DataFrame) -> DataFrame:
     )
 
 
+def _kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return "string"
+    name = dtype.typeName()
+    if name in ("double", "float", "decimal"):
+        return "double"
+    if name in ("integer", "long", "short", "byte"):
+        return "integral"
+    return "boolean" if name == "boolean" else "other"
+
+
+def _raw_text(x: str, kind: str) -> str:
+    # Fractional numbers pass as double text, which reads back to the same double.
+    return f"CAST(CAST({x} AS double) AS string)" if kind == "double" else f"CAST({x} AS string)"
+
+
 def distinct_cells(tagged: DataFrame, columns: list[str], value_excluded: tuple[str, ...] = ("resp_token",)) -> DataFrame:
-    """Distinct (wave, column_name, value, class) over all cells of ``columns``.
+    """Distinct (wave, column_name, value, class) over all cells of ``columns``, with cell counts.
 
     Values are canonical text (5, '5' and '5.0' alike); null is a value; the class
     is null for null cells.  Excluded columns keep their class but not their value.
+
+    Cells leave the scan as raw text and are reduced to distinct values before any
+    parsing, so number canonicalisation runs once per distinct value, not per cell.
     """
     types = {f.name: f.dataType for f in tagged.schema.fields}
-    cells = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.lit(None).cast("string") if c in value_excluded else canonical_text(c, types[c])).alias("value"),
-            value_class(c, types[c]).alias("cls"),
-        )
-        for c in columns
-    ])
-    return tagged.select("_wave", F.inline(cells)).groupBy("_wave", "column_name", "value", "cls").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+
+    def cell(c: str) -> str:
+        x, kind = ident(c), _kind(types[c])
+        if c in value_excluded:
+            raw, cls0, kind = "CAST(NULL AS string)", value_class(x, types[c]), "excluded"
+        else:
+            raw, cls0 = _raw_text(x, kind), "CAST(NULL AS string)"
+        return (f"named_struct('column_name', {text(c)}, 'kind', {text(kind)}, "
+                f"'raw', {raw}, 'cls0', {cls0})")
+
+    cells = select_sql(tagged, ["_wave", f"inline(array({', '.join(cell(c) for c in columns)}))"])
+    raw = cells.groupBy("_wave", "column_name", "kind", "raw", "cls0").agg(F.count(F.lit(1)).alias("n"))
+    r = "raw"
+    value = (f"CASE kind WHEN 'string' THEN {canonical_text(r, T.StringType())} "
+             f"WHEN 'double' THEN {canonical_text(f"CAST({r} AS double)", T.DoubleType())} "
+             f"WHEN 'excluded' THEN CAST(NULL AS string) ELSE raw END")
+    cls = (f"CASE kind WHEN 'string' THEN {value_class(r, T.StringType())} "
+           f"WHEN 'double' THEN {value_class(f"CAST({r} AS double)", T.DoubleType())} "
+           f"WHEN 'integral' THEN {value_class(r, T.LongType())} "
+           f"WHEN 'boolean' THEN {value_class(r, T.BooleanType())} "
+           f"WHEN 'excluded' THEN cls0 "
+           f"ELSE {value_class(r, T.BinaryType())} END")
+    canonical = select_sql(raw, ["_wave", "column_name", f"{value} AS value", f"{cls} AS cls", "n"])
+    return canonical.groupBy("_wave", "column_name", "value", "cls").agg(F.sum("n").alias("n"))
 
 
 def common_columns(presence: DataFrame) -> DataFrame:

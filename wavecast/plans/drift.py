@@ -23,7 +23,7 @@ def _waves(spark: SparkSession, root: str, year: int, month: int):
     current = delivery_month(responses, year, month)
     previous = delivery_month(responses, py, pm)
     columns = [c for c in responses.columns if c not in NOT_COMPARED]
-    tagged = drift.tag_waves(current.select(*columns), previous.select(*columns))
+    tagged = drift.tag_waves(current.drop(*NOT_COMPARED), previous.drop(*NOT_COMPARED))
     return tagged, columns
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavecast.functions.sqltext import parse_int as parse_int_sql
 from wavecast.functions.values import col_of, parse_int
 from wavecast.spec import DONT_KNOW, PULSE_ITEMS
 
@@ -19,6 +20,12 @@ def recode_status(respstatus: str | Column) -> Column:
     return F.when(s == 2, F.lit(5)).when(s == 3, F.lit(2)).otherwise(s)
 
 
+def recode_status_sql(respstatus: str) -> str:
+    """``recode_status`` as SQL text, for wide projections."""
+    s = parse_int_sql(respstatus)
+    return f"CASE WHEN {s} = 2 THEN 5 WHEN {s} = 3 THEN 2 ELSE {s} END"
+
+
 def require_keys(rows: DataFrame) -> DataFrame:
     """Keep rows with a usable rating, country, respondent code and global company."""
     return rows.where(

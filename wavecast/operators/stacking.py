@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavecast.functions.values import clean_item, parse_int
+from wavecast.functions.sqltext import clean_item, ident, parse_int, select_sql, text
 from wavecast.spec import (
     BATTERIES,
     MAIN_PAIRING,
@@ -20,9 +20,10 @@ from wavecast.spec import (
     REGIONAL_PAIRING,
     REGIONAL_RENAMES,
     PairingSpec,
+    WAVE_BASE_YEAR,
     battery_items,
 )
-from wavecast.operators.filters import recode_status
+from wavecast.operators.filters import recode_status_sql
 
 
 def stack_slots(df: DataFrame, spec: PairingSpec) -> DataFrame:
@@ -41,14 +42,14 @@ def stack_slots(df: DataFrame, spec: PairingSpec) -> DataFrame:
     per_slot = [c for c in df.columns if c in slot2_of or c in spec.slot1_only]
     copied = [c for c in df.columns if c not in paired_slot2 and c not in per_slot]
 
-    def slot2_value(c: str):
-        if c in slot2_of:
-            return F.col(slot2_of[c]).cast(types[c]).alias(c)
-        return F.lit(None).cast(types[c]).alias(c)
+    def slot2_value(c: str) -> str:
+        source = ident(slot2_of[c]) if c in slot2_of else "NULL"
+        return f"{text(c)}, CAST({source} AS {types[c].simpleString()})"
 
-    slot1 = F.struct(F.lit(1).alias("ratingorder"), *[F.col(c) for c in per_slot])
-    slot2 = F.struct(F.lit(2).alias("ratingorder"), *[slot2_value(c) for c in per_slot])
-    return df.select(*copied, F.inline(F.array(slot1, slot2)))
+    slot1 = ", ".join(f"{text(c)}, {ident(c)}" for c in per_slot)
+    slot2 = ", ".join(slot2_value(c) for c in per_slot)
+    stacked = f"inline(array(named_struct('ratingorder', 1, {slot1}), named_struct('ratingorder', 2, {slot2})))"
+    return select_sql(df, [*[ident(c) for c in copied], stacked])
 
 
 def stack_main(responses: DataFrame) -> DataFrame:
@@ -59,9 +60,13 @@ def stack_main(responses: DataFrame) -> DataFrame:
     )
 
 
+# The year and month inside a regional file name (``..._YYYY_MM_...``).
+REGIONAL_YEAR_PATTERN = r"(\d{4})_(\d{1,2})"
+
+
 def regional_wave_year(file_name: str = "file_name"):
     """The regional feed's wave year, read from its per-wave file name (``..._YYYY_MM_...``)."""
-    return F.regexp_extract(F.col(file_name), r"(\d{4})_(\d{1,2})", 1).try_cast("int")
+    return F.regexp_extract(F.col(file_name), REGIONAL_YEAR_PATTERN, 1).try_cast("int")
 
 
 def stack_regional(records: DataFrame) -> DataFrame:
@@ -72,45 +77,50 @@ def stack_regional(records: DataFrame) -> DataFrame:
     renames.update({c: c.replace("q320_selected_", "q320_") for c in stacked.columns
                     if c.startswith("q320_selected_")})
     renames.update({"company1": "rating", "globalcompany1": "company"})
-    out = stacked.select(*[F.col(c).alias(renames.get(c, c)) for c in stacked.columns])
-    return out.withColumn("industry_index1", F.lit(0))
+    exprs = []
+    for c in stacked.columns:
+        name = renames.get(c, c)
+        exprs.append("0 AS industry_index1" if name == "industry_index1" else f"{ident(c)} AS {ident(name)}")
+    if "industry_index1" not in (renames.get(c, c) for c in stacked.columns):
+        exprs.append("0 AS industry_index1")
+    return select_sql(stacked, exprs)
 
 
-def _typed_items(df: DataFrame) -> list:
+def _typed_items(df: DataFrame) -> list[str]:
     types = {f.name: f.dataType for f in df.schema.fields}
     items = [i for p in BATTERIES for i in battery_items(p)] + list(OPTIONAL_ITEMS)
-    return [clean_item(i, types[i]).alias(i) for i in items if i in types]
+    return [f"{clean_item(ident(i), types[i])} AS {ident(i)}" for i in items if i in types]
 
 
 def main_rating_rows(stacked: DataFrame) -> DataFrame:
     """Typed rating rows of the main feed: numbers parsed, status recoded, 99 items null."""
     items = {i for p in BATTERIES for i in battery_items(p)} | set(OPTIONAL_ITEMS)
     keep = [c for c in stacked.columns if c not in items and c not in ("rating", "respstatus", "age")]
-    return stacked.select(
-        F.lit("main").alias("feed"),
-        F.col("resp_token").alias("response_id"),
-        *keep,
-        parse_int("rating").alias("rating"),
-        recode_status("respstatus").alias("status"),
-        parse_int("age").alias("age"),
+    return select_sql(stacked, [
+        "'main' AS feed",
+        "resp_token AS response_id",
+        *[ident(c) for c in keep],
+        f"{parse_int('rating')} AS rating",
+        f"{recode_status_sql('respstatus')} AS status",
+        f"{parse_int('age')} AS age",
         *_typed_items(stacked),
-    )
+    ])
 
 
 def regional_rating_rows(stacked: DataFrame) -> DataFrame:
     """Typed rating rows of the regional feed; the response id is ``file_name:record_no``."""
     items = {i for p in BATTERIES for i in battery_items(p)} | set(OPTIONAL_ITEMS)
     keep = [c for c in stacked.columns if c not in items and c not in ("respstatus",)]
-    year = regional_wave_year()
-    return stacked.select(
-        F.lit("regional").alias("feed"),
-        F.concat_ws(":", "file_name", F.col("record_no").cast("string")).alias("response_id"),
-        *keep,
-        year.alias("year"),
-        ((year - 2015) * 12 + F.col("month")).cast("int").alias("crt"),
-        F.col("respstatus").cast("int").alias("status"),
+    year = f"try_cast(regexp_extract(file_name, {text(REGIONAL_YEAR_PATTERN)}, 1) AS int)"
+    return select_sql(stacked, [
+        "'regional' AS feed",
+        "concat_ws(':', file_name, CAST(record_no AS string)) AS response_id",
+        *[ident(c) for c in keep],
+        f"{year} AS year",
+        f"CAST(({year} - {WAVE_BASE_YEAR}) * 12 + month AS int) AS crt",
+        "CAST(respstatus AS int) AS status",
         *_typed_items(stacked),
-    )
+    ])
 
 
 def union_rating_rows(main: DataFrame, regional: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavecast.functions.sqltext import ident, select_sql
 from wavecast.functions.values import delivered_wave_year, wave_number
 
 FOLDER = ("delivery_year", "delivery_month")
@@ -37,12 +38,14 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
     Exact repeats in the same folder are copies, so any of them is the record.
     ``copies`` counts all records seen for the token.
     """
-    cols = [c for c in responses.columns if c != "resp_token"]
-    first = responses.groupBy("resp_token").agg(
-        F.min_by(F.struct(*cols), F.struct(*FOLDER)).alias("_rec"),
-        F.count(F.lit(1)).cast("int").alias("copies"),
+    body = ", ".join(ident(c) for c in responses.columns if c != "resp_token")
+    folder = ", ".join(ident(c) for c in FOLDER)
+    first = select_sql(
+        responses,
+        ["resp_token", f"min_by(struct({body}), struct({folder})) AS _rec", "CAST(count(1) AS int) AS copies"],
+        group_by=["resp_token"],
     )
-    return with_wave(first.select("resp_token", "_rec.*", "copies"))
+    return with_wave(select_sql(first, ["resp_token", "_rec.*", "copies"]))
 
 
 def write_by_wave(records: DataFrame, path: str, files_per_wave: int = 16) -> None:

@@ -113,3 +113,39 @@ def value_class(x: str, dtype: DataType) -> str:
     if name == "boolean":
         return f"CASE WHEN {x} IS NOT NULL THEN 'boolean' END"
     return f"CASE WHEN {x} IS NOT NULL THEN 'string' END"
+
+
+def with_columns_sql(df: DataFrame, columns: dict[str, str], drop: Iterable[str] = ()) -> DataFrame:
+    """``withColumns`` from SQL text in one statement: existing names are replaced in place,
+    new names are appended in order, and ``drop`` names are left out."""
+    gone = set(drop)
+    present = df.columns
+    exprs = [f"{columns[c]} AS {ident(c)}" if c in columns else ident(c) for c in present if c not in gone]
+    exprs += [f"{e} AS {ident(c)}" for c, e in columns.items() if c not in present]
+    return select_sql(df, exprs)
+
+
+def double(value: float | None) -> str:
+    """A Python float as an exact double literal (null for None)."""
+    if value is None:
+        return "CAST(NULL AS double)"
+    return f"{float(value)!r}D" if value == value and abs(value) != float("inf") else f"CAST('{value}' AS double)"
+
+
+def usable(x: str) -> str:
+    """The value when it is neither null nor the don't-know code, else null."""
+    return f"CASE WHEN {x} != {DONT_KNOW} THEN {x} END"
+
+
+def row_mean(xs: Iterable[str]) -> str:
+    """Mean of the non-null values of a row; null when all are null."""
+    cs = list(xs)
+    if not cs:
+        return "CAST(NULL AS double)"
+    total = "(0.0D" + "".join(f" + coalesce(CAST({c} AS double), 0.0D)" for c in cs) + ")"
+    n = "(0" + "".join(f" + CAST(({c}) IS NOT NULL AS int)" for c in cs) + ")"
+    return f"CASE WHEN {n} > 0 THEN try_divide({total}, CAST({n} AS double)) END"
+
+
+def round_half_up(x: str) -> str:
+    return f"CAST(floor({x} + 0.5D) AS double)"

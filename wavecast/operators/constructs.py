@@ -10,9 +10,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wavecast.functions.values import round_half_up, row_mean, usable
+from wavecast.functions.sqltext import (
+    double,
+    ident,
+    round_half_up,
+    row_mean,
+    select_sql,
+    usable,
+    with_columns_sql,
+)
 from wavecast.session import collect_small
 from wavecast.spec import DONT_KNOW, score_name
 
@@ -54,24 +61,27 @@ def construct_ratings(rows: DataFrame, spec: list[Construct]) -> DataFrame:
     Constructs are evaluated in order and may use earlier, already rounded ones.
     The pulse construct stays unrounded.  No usable member, or a mean of 0, gives null.
     """
-    out = rows
+    out, batch = rows, {}
     for c in spec:
-        mean = row_mean([usable(m) for m in c.members])
-        value = mean if c.name == PULSE_CONSTRUCT else round_half_up(mean)
-        out = out.withColumn(c.name, F.when(value != 0, value).cast("double"))
-    return out
+        if set(c.members) & set(batch):
+            out, batch = with_columns_sql(out, batch), {}
+        mean = row_mean([usable(ident(m)) for m in c.members])
+        value = mean if c.name == PULSE_CONSTRUCT else round_half_up(f"({mean})")
+        batch[c.name] = f"CAST(CASE WHEN {value} != 0 THEN {value} END AS double)"
+    return with_columns_sql(out, batch) if batch else out
 
 
 def finalise_dimensions(rows: DataFrame, spec: list[Construct]) -> DataFrame:
     """Null construct ratings become 99; every construct but pulse gets a ``_multi`` copy."""
-    published = {c.name: F.coalesce(F.col(c.name), F.lit(float(DONT_KNOW))) for c in spec}
+    published = {c.name: f"coalesce({ident(c.name)}, {double(float(DONT_KNOW))})" for c in spec}
     multi = {f"{c.name}_multi": published[c.name] for c in spec if c.name != PULSE_CONSTRUCT}
-    return rows.withColumns(published).withColumns(multi)
+    return with_columns_sql(rows, {**published, **multi})
 
 
 def group_means(rows: DataFrame, cols: list[str], keys: tuple[str, ...] = ("crt", "rating")) -> DataFrame:
     """Unweighted means of ``cols`` per group: one partial aggregate, small by construction."""
-    return rows.groupBy(*keys).agg(*[F.avg(c).alias(f"{c}__mean") for c in cols])
+    means = [f"avg({ident(c)}) AS {ident(c + '__mean')}" for c in cols]
+    return select_sql(rows, [*[ident(k) for k in keys], *means], group_by=[ident(k) for k in keys])
 
 
 def fill_with_group_mean(rows: DataFrame, cols: list[str], suffix: str = "_1",
@@ -83,8 +93,8 @@ def fill_with_group_mean(rows: DataFrame, cols: list[str], suffix: str = "_1",
     """
     means = group_means(rows, cols, keys)
     joined = rows.join(means, list(keys), "left")
-    filled = {f"{c}{suffix}": F.coalesce(F.col(c), F.col(f"{c}__mean")) for c in cols}
-    return joined.withColumns(filled).drop(*[f"{c}__mean" for c in cols])
+    filled = {f"{c}{suffix}": f"coalesce({ident(c)}, {ident(c + '__mean')})" for c in cols}
+    return with_columns_sql(joined, filled, drop=[f"{c}__mean" for c in cols])
 
 
 def construct_scores(rows: DataFrame, spec: list[Construct], source_suffix: str = "_1",
@@ -93,8 +103,8 @@ def construct_scores(rows: DataFrame, spec: list[Construct], source_suffix: str
 
     ``prefix`` selects another version of the scores (``orig_`` for rolled ones).
     """
-    return rows.withColumns({
-        f"{prefix}{c.name}{out_suffix}": row_mean([prefix + score_name(m) + source_suffix for m in c.members])
+    return with_columns_sql(rows, {
+        f"{prefix}{c.name}{out_suffix}": row_mean([ident(prefix + score_name(m) + source_suffix) for m in c.members])
         for c in item_constructs(spec)
     })
 
@@ -114,11 +124,10 @@ def composite_score(rows: DataFrame, spec: list[Construct], score_suffix: str =
     members = {p: [f"{p}{m}{score_suffix}" for m in comp.members] for p in prefixes}
     flat = [m for ms in members.values() for m in ms]
     filled = fill_with_group_mean(rows, flat, suffix="__filled", keys=keys)
-    out = filled.withColumns({
-        f"{p}{COMPOSITE_CONSTRUCT}{score_suffix}": row_mean([f"{m}__filled" for m in ms])
+    return with_columns_sql(filled, {
+        f"{p}{COMPOSITE_CONSTRUCT}{score_suffix}": row_mean([ident(f"{m}__filled") for m in ms])
         for p, ms in members.items()
-    })
-    return out.drop(*[f"{m}__filled" for m in flat])
+    }, drop=[f"{m}__filled" for m in flat])
 
 
 def global_mean_fill(rows: DataFrame, spec: list[Construct], prefix: str = "q320",
@@ -130,8 +139,10 @@ def global_mean_fill(rows: DataFrame, spec: list[Construct], prefix: str = "q320
     """
     targets = [c for c in item_constructs(spec) if all(m.startswith(prefix + "_") for m in c.members)]
     items = sorted({m for c in targets for m in c.members})
-    means = rows.agg(*[F.avg(usable(i)).alias(i) for i in items]).first()
-    filled = {i: F.coalesce(usable(i), F.lit(means[i]).cast("double")) for i in items}
-    return rows.withColumns({
+    if not items:
+        return rows
+    means = select_sql(rows, [f"avg({usable(ident(i))}) AS {ident(i)}" for i in items]).first()
+    filled = {i: f"coalesce({usable(ident(i))}, {double(means[i])})" for i in items}
+    return with_columns_sql(rows, {
         f"{c.name}{suffix}": row_mean([filled[m] for m in c.members]) for c in targets
     })

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavecast.functions.values import row_mean, row_sum_capped
+from wavecast.functions.sqltext import double, ident, row_mean, with_columns_sql
 from wavecast.session import broadcast_if_small
 from wavecast.spec import (
     DONT_KNOW,
@@ -42,10 +42,14 @@ def standardise_scores(rows: DataFrame, codebook: DataFrame, items: list[str],
     Items arrive with 99 and junk already null.  Rows without a codebook row are dropped.
     """
     joined = attach_codebook(rows, codebook.select(*CODEBOOK_KEYS, "cm_reb", "csd_reb"))
-    cm, csd = F.col("cm_reb"), F.col("csd_reb")
-    scores = {score_name(i): standard_score(F.col(i), cm, csd) for i in items}
-    scores["pulse_g_reb"] = standard_score(F.col(pulse), cm, csd)
-    return joined.withColumns(scores).drop("cm_reb", "csd_reb")
+    scores = {score_name(i): standard_score_sql(ident(i)) for i in items}
+    scores["pulse_g_reb"] = standard_score_sql(ident(pulse))
+    return with_columns_sql(joined, scores, drop=("cm_reb", "csd_reb"))
+
+
+def standard_score_sql(x: str, cm: str = "cm_reb", csd: str = "csd_reb") -> str:
+    """``standard_score`` as SQL text, for wide projections."""
+    return f"try_divide(({x} - 1) / 6 * 100 - {cm}, {csd}) * {double(SCALE_SD)} + {double(SCALE_MEAN)}"
 
 
 def pulse_band(pulse: Column) -> Column:
@@ -66,19 +70,23 @@ def touchpoints(rows: DataFrame, prefix: str = "q600") -> DataFrame:
     """
     have = set(rows.columns)
 
-    def item(n: int) -> Column:
+    def item(n: int) -> str:
         if n == 0:
-            return F.coalesce(F.col(f"{prefix}a"), F.lit(0)) if f"{prefix}a" in have else F.lit(0)
+            return f"coalesce({ident(prefix + 'a')}, 0)" if f"{prefix}a" in have else "0"
         name = f"{prefix}_{n}"
         if name not in have:
-            return F.lit(0)
+            return "0"
         if n == 4 and f"{prefix}_35" in have:
-            return F.when(F.col(f"{prefix}_35") == 1, F.lit(1)).otherwise(F.col(name))
-        return F.col(name)
+            return f"CASE WHEN {ident(prefix + '_35')} = 1 THEN 1 ELSE {ident(name)} END"
+        return ident(name)
+
+    def capped(xs: list[str], cap: int = 1) -> str:
+        total = "(0" + "".join(f" + coalesce({x}, 0)" for x in xs) + ")"
+        return f"CAST(least({total}, {cap}) AS int)"
 
-    flags = {flag: row_sum_capped([item(n) for n in items]) for flag, items in TOUCHPOINT_GROUPS.items()}
-    out = rows.withColumns(flags)
-    return out.withColumn("tp_grouped_count", sum(F.col(f) for f in TOUCHPOINT_GROUPS).cast("int"))
+    flags = {flag: capped([item(n) for n in items]) for flag, items in TOUCHPOINT_GROUPS.items()}
+    count = "CAST((0" + "".join(f" + {flags[f]}" for f in TOUCHPOINT_GROUPS) + ") AS int)"
+    return with_columns_sql(rows, {**flags, "tp_grouped_count": count})
 
 
 def resolve_industry(rows: DataFrame) -> DataFrame:
@@ -108,16 +116,20 @@ def esg_scores(rows: DataFrame, value_of, suffix: str) -> DataFrame:
     null-skipping means of the level below.  Every output carries ``suffix``.
     """
     factors = {
-        f"{name}{suffix}": sum(F.lit(w) * F.col(value_of(i)) for w, i in parts)
+        f"{name}{suffix}": "(0" + "".join(f" + {_number(w)} * {ident(value_of(i))}" for w, i in parts) + ")"
         for name, parts in ESG_FACTORS.items()
     }
-    out = rows.withColumns(factors)
+    out = with_columns_sql(rows, factors)
     pillars = {
-        f"{p}{suffix}": row_mean([f"{f}{suffix}" for f in ESG_FACTORS if f.startswith(p + "_")])
+        f"{p}{suffix}": row_mean([ident(f"{f}{suffix}") for f in ESG_FACTORS if f.startswith(p + "_")])
         for p in ESG_PILLARS
     }
-    out = out.withColumns(pillars)
-    return out.withColumn(f"esg{suffix}", row_mean([f"{p}{suffix}" for p in ESG_PILLARS]))
+    pillars[f"esg{suffix}"] = row_mean([f"({pillars[f'{p}{suffix}']})" for p in ESG_PILLARS])
+    return with_columns_sql(out, pillars)
+
+
+def _number(w: float | int) -> str:
+    return str(w) if isinstance(w, int) else double(w)
 
 
 def filled_score_of(item: str) -> str:

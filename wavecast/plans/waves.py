@@ -27,6 +27,7 @@ from wavecast.operators.weighting import cap_weights, rake_weights
 from wavecast.plans import inputs
 from wavecast.session import collect_small, cut_lineage, staging_path
 from wavecast.sources.tables import SCORE_ARCHIVE_SCHEMA, score_archive
+from wavecast.functions.sqltext import ident, with_columns_sql
 from wavecast.spec import OPTIONAL_ITEMS, all_battery_items, rolled_score_columns, score_columns, score_name
 
 DEFAULT_WAVE = 96
@@ -76,7 +77,7 @@ def score_wave(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE, roll: bo
         deltas = rol.rolling_deltas(history_means(spark, root, feed_rows, crt), rolled, crt)
         rows = rol.apply_rolling(rows, deltas, rolled)
     else:
-        rows = rows.withColumns({f"orig_{s}": F.col(s) for s in rolled})
+        rows = with_columns_sql(rows, {f"orig_{s}": ident(s) for s in rolled})
     items = [score_name(i) for i in all_battery_items()]
     rows = fill_with_group_mean(rows, items + [f"orig_{s}" for s in items])
     rows = construct_scores(rows, spec)

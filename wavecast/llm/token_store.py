@@ -16,7 +16,6 @@ or repeated tasks are not in it, so they are never read.
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 import zlib
@@ -25,13 +24,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wavecast.llm.common import Memo, chunks, slices, table, tokenizer_file
+from wavecast.llm.common import Memo, chunks, filesystem, slices, table, tokenizer_file
 from wavecast.session import staging_path
 
 END_ID = 1
@@ -44,13 +42,6 @@ DOCUMENTS = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("frame", "<u4"), ("f
 MANIFEST = "part int, number int, file string, n_docs long, n_ids long"
 
 
-def filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder (local, HDFS or an object store) and the path in it."""
-    if re.match(r"^(file:)?/", path):
-        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
-    return fs.FileSystem.from_uri(path)
-
-
 class StoreFile:
     """One file being filled with documents."""
 

@@ -16,13 +16,16 @@ or repeated tasks are not in it, so they are never read.
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -119,14 +122,7 @@ def file_documents(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
 
 
 def write_store(encoded: DataFrame, folder: str) -> None:
-    """Write ``doc_id`` and ``ids`` into token files under ``folder``, in ascending order of doc_id.
-
-    Rows are range-partitioned, so each task writes a stretch of the order.  Rows
-    with the same id, or with none (first), are ordered by a hash of their ids.
-    """
-    rows = encoded.select("doc_id", "ids", F.xxhash64("ids").alias("tie"))
-    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "ids")
-
+    """Write ``doc_id`` and ``ids`` into token files under ``folder``, in the order of partitions and rows."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, inner = filesystem(folder)
         part, number, current = TaskContext.get().partitionId(), 0, StoreFile()
@@ -150,7 +146,7 @@ def write_store(encoded: DataFrame, folder: str) -> None:
         if current.docs:
             yield put()
 
-    ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    encoded.select("doc_id", "ids").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,16 +167,40 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
             .join(starts, "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids"))
 
 
+class WordIds:
+    """Ids of words without white space, by the tokenizers library; each distinct piece is encoded once per worker."""
+
+    def __init__(self, vocabulary: str):
+        with open(vocabulary, encoding="utf-8") as fh:
+            spec = json.load(fh)
+        self.library = Tokenizer.from_file(vocabulary)
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.piece = Memo(lambda piece: np.array([t.id for t in self.library.model.tokenize(piece)], "<u4").tobytes())
+        self.word = Memo(self._word)
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable() and not any(s in word for s in self.special):
+            # Lower case is all that normalisation changes here, so pieces can go straight to the model.
+            return b"".join(map(self.piece.__getitem__, self.split(word.lower())))
+        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def word_ids(vocabulary: str) -> WordIds:
+    """One encoder per worker process, shared by its tasks."""
+    return WordIds(vocabulary)
+
+
 def encode_words(documents: DataFrame, vocabulary: str, end_id: int | None = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids`` of each text, by a vocabulary that never joins text across white space.
+    """``doc_id`` and ``ids`` of each text, by a lower-casing vocabulary that never joins text across white space.
 
-    The tokenizers library encodes each distinct word once per worker.  A null
-    text has no ids but ``end_id``; repeated rows stay.
+    A null text has no ids but ``end_id``; repeated rows and the order of rows stay.
     """
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(vocabulary)
+        words = word_ids(vocabulary).word
         for batch in slices(batches):
             ids = [b"".join(map(words.__getitem__, chunks(t or ""))) + end for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
@@ -188,20 +208,18 @@ def encode_words(documents: DataFrame, vocabulary: str, end_id: int | None = END
     return documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-_WORD_IDS: dict[str, Memo] = {}
+def in_order(documents: DataFrame) -> DataFrame:
+    """Rows range-partitioned and sorted by ``doc_id``: rows without one first, equal ones by a hash of their text.
 
-
-def word_ids(vocabulary: str) -> Memo:
-    """Ids per word, kept for the life of the worker process."""
-    if vocabulary not in _WORD_IDS:
-        encode = Tokenizer.from_file(vocabulary).encode
-        _WORD_IDS[vocabulary] = Memo(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
-    return _WORD_IDS[vocabulary]
+    Finding the ranges reads the table once more, so this comes before any costly step.
+    """
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("tie"))
+    return rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
 
 
 def document_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every document's ids to token files and reports, from the files, where each lies and its checksum."""
     out = staging_path(spark, "token-store")
-    write_store(encode_words(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")), out)
+    write_store(encode_words(in_order(table(spark, folder, "documents")), tokenizer_file("word_bpe_49k.json")), out)
     return read_store(spark, out).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

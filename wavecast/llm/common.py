@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from wavecast.session import staging_path
+
 # White_Space of the Unicode standard, as the tokenizer libraries' \s takes it.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # Python's str.split() also splits at these four, which are no white space to the tokenizers.
@@ -21,6 +23,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    Cuts the lineage like a checkpoint; the planner also knows the size of what it reads.
+    """
+    path = staging_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the folder TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

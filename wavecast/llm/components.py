@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavecast.session import cut_lineage
+from wavecast.llm.common import saved
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -18,24 +18,24 @@ def components(edges: DataFrame) -> DataFrame:
     their ids.  Each step is saved in the checkpoint folder.
     """
     steps = []
-    left = cut_lineage(edges.select("a", "b").where("a <> b").distinct())
+    left = saved(edges.select("a", "b").where("a <> b").distinct(), "components")
     while not left.isEmpty():
         order = F.col("b") if len(steps) % 2 == 0 else F.xxhash64("b", F.lit(len(steps)))
         both = left.union(left.select("b", "a"))
         near = both.groupBy("a").agg(F.min(F.struct(order.alias("o"), "b")).alias("near"))
         own = F.struct((F.col("a") if len(steps) % 2 == 0 else F.xxhash64("a", F.lit(len(steps)))).alias("o"), F.col("a").alias("b"))
-        moves = cut_lineage(near.select(F.col("a").alias("node"), F.least("near", own)["b"].alias("to")))
+        moves = saved(near.select(F.col("a").alias("node"), F.least("near", own)["b"].alias("to")), "components")
         steps.append(moves)
-        left = cut_lineage(
+        left = saved(
             left.join(moves.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
             .join(moves.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
-            .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+            .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "components")
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     roots = steps[0].withColumnRenamed("to", "root")
     for moves in steps[1:]:
         roots = (roots.join(moves.select(F.col("node").alias("root"), "to"), "root", "left")
                  .select("node", F.coalesce("to", "root").alias("root")))
-    roots = cut_lineage(roots)
+    roots = saved(roots, "components")
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")

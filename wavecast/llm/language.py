@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavecast.llm.common import slices, table
-from wavecast.session import cut_lineage
+from wavecast.llm.common import saved, slices, table
 
 BUCKETS = 4096            # trigram hashes
 CENTROIDS = 4             # per language
@@ -106,7 +105,7 @@ def fit(labelled: DataFrame, per_language: int = LEARN_FROM, centroids: int = CE
     Only document frequencies and centroids reach the driver: a few vectors per language.
     """
     usable = labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("doc_id", "lang", "text")
-    sample = cut_lineage(labelled_sample(usable, per_language))
+    sample = saved(labelled_sample(usable, per_language), "language-sample")
 
     def frequencies(pdf: pd.DataFrame) -> pd.DataFrame:
         seen = sum((trigrams(t) > 0).astype(np.int64) for t in pdf["text"])

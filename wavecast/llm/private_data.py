@@ -14,9 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavecast.llm.common import table
+from wavecast.llm.common import saved, table
 from wavecast.llm.spans import by_start, listing, located, masked, matches
-from wavecast.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone"]
 # Repetition is possessive, and runs are entered at their start only, so long runs take linear time.
@@ -92,7 +91,7 @@ def disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
     pairs = (near.groupBy("entity", "word", "text_key").agg(F.min("context").alias("context"))
              .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("both"), F.countDistinct("context").alias("contexts"))
              .where(F.col("contexts") >= CONTEXTS))
-    pairs = cut_lineage(pairs)
+    pairs = saved(pairs, "private-words")
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
     known = pairs.select("word").distinct()
     every = texts.select(F.explode(F.array_distinct(F.transform(matches(F.col("text"), WORD), F.lower))).alias("word"))
@@ -113,9 +112,9 @@ def find_private(documents: DataFrame) -> DataFrame:
     """
     found = entities(documents)
     base = found.withColumn("base", F.concat(*KINDS)).withColumn("text_key", F.xxhash64("text"))
-    near = cut_lineage(nearby_words(base))
-    terms = (near.join(disclosing_words(documents, near), ["entity", "word"])
-             .groupBy("text_key").agg(F.array_sort(F.collect_set("span")).alias("terms")))
+    near = saved(nearby_words(base), "private-words")
+    terms = saved(near.join(disclosing_words(documents, near), ["entity", "word"])
+                  .groupBy("text_key").agg(F.array_sort(F.collect_set("span")).alias("terms")), "private-words")
     return (base.join(terms, "text_key", "left")
             .select("doc_id", "text", *KINDS, F.concat("base", F.coalesce("terms", F.array().cast(base.schema["base"].dataType))).alias("spans")))
 

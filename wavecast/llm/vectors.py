@@ -16,9 +16,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavecast.llm.common import filesystem, table
+from wavecast.llm.common import filesystem, saved, table
 from wavecast.llm.components import components
-from wavecast.session import cut_lineage, staging_path
+from wavecast.session import staging_path
 
 BLOCK_ROWS = 8192
 STRIP_ROWS = 256          # rows of a tile whose products are in memory at once
@@ -155,7 +155,7 @@ def near_duplicates(embeddings: DataFrame, least: float = SIMILAR) -> DataFrame:
                     yield similar_in_tile(*a, *b, least, i == j)
 
     tiles = spark.range(0, n * n, 1, min(n * n, 10_000)).selectExpr("CAST(id DIV %d AS int) AS i" % n, "CAST(id %% %d AS int) AS j" % n)
-    found = cut_lineage(tiles.where("i <= j").mapInArrow(compare, "vec_id long, n_links long, other long"))
+    found = saved(tiles.where("i <= j").mapInArrow(compare, "vec_id long, n_links long, other long"), "vector-links")
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.selectExpr("vec_id AS a", "other AS b"))
     ids = embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).where("vec_id IS NOT NULL").distinct()

@@ -5,17 +5,20 @@ prefix of each, whatever the order of shingles, as long as all sets use the same
 Rare shingles come first here, so few documents share one.
 
 1. Equal sets are one set from the start.
-2. Sets that share a prefix shingle are joined to the smallest of them, which
+2. A set with more shingles of its own than its prefix is long links with nothing.
+   Counting these, range by range of the shingles' hashes, settles most sets.
+3. Others that share a prefix shingle are joined to the smallest of them, which
    gives groups of candidates without listing pairs.
-3. Each group's sets meet in tasks of bounded size.  There, sets with the same
+4. Each group's sets meet in tasks of bounded size.  There, sets with the same
    prefix and size form one group; pairs of such groups that share a prefix
    shingle and fit in size are expanded, and their members compared.  Members
    already connected are not compared again, so copies cost no more than others.
-4. The links found give the connected components.
+5. The links found give the connected components.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -24,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavecast.llm.common import saved, slices, table
@@ -32,8 +35,8 @@ from wavecast.llm.components import components
 
 WORDS = 4                 # per shingle
 PERCENT = 85              # of the union that the intersection must reach
-COUNTERS = 1 << 18        # shared by all shingles to tell frequent from rare ones
-TILE_SHINGLES = 1_000_000 # per block of a candidate group; a task sees two blocks
+RANGE_SHINGLES = 4_000_000  # per range of hashes; one task sees a range
+TILE_SHINGLES = 1_000_000  # per block of a candidate group; a task sees two blocks
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -72,49 +75,80 @@ def describe(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def frequencies(documents: DataFrame, words: int) -> np.ndarray:
-    """How often the shingles of each counter occur; a table of fixed size."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches):
-            for text in batch.column(1).to_pylist():
-                np.add.at(total, shingles(text, words) % np.uint64(COUNTERS), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["counter", "n"])
-
-    counts = documents.mapInArrow(run, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(COUNTERS, np.int64)
-    total[counts["counter"]] = counts["n"]
-    return total
-
-
-def prefixes(documents: DataFrame, frequency: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``shingle`` and ``set_id`` for the rarest shingles of each set, as many as the similarity calls for."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequency)
+def packed_shingles(documents: DataFrame, words: int, bits: int) -> DataFrame:
+    """All shingles in compact rows, dealt into ``2 ** bits`` ranges of their hashes.
 
+    A row holds the next 32 bits of its shingles, ordered by the set they belong to,
+    and how many belong to each of ``ids``.  Shingles of several sets in a batch come
+    first, once each, whatever their number.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            keys, ids, seen = [], [], set()
-            for text in batch.column(1).to_pylist():
-                hashes = shingles(text, words)
-                own = set_id(hashes)
-                if own is None or own in seen:
-                    continue
-                seen.add(own)
-                order = np.lexsort((hashes, shared.value[hashes % np.uint64(COUNTERS)]))
-                keys.append(hashes[order[:prefix_length(len(hashes), percent)]])
-                ids.append(np.full(len(keys[-1]), own))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], names=["shingle", "set_id"])
-
-    return documents.mapInArrow(run, "shingle long, set_id long")
-
-
-def candidate_groups(prefix: DataFrame) -> DataFrame:
-    """``set_id`` and ``grp`` of sets that share a prefix shingle with another, directly or over others."""
-    shared = (prefix.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .where("first <> last").select("shingle", "first"))
-    edges = prefix.join(saved(shared, "shared-shingles"), "shingle").where("set_id <> first").selectExpr("set_id AS a", "first AS b")
+        for batch in slices(batches, 2048):
+            sets = {set_id(s): s for s in (shingles(t, words) for t in batch.column(1).to_pylist()) if len(s)}
+            if not sets:
+                continue
+            ids = np.array(list(sets))
+            owner = np.repeat(np.arange(1, len(ids) + 1), [len(s) for s in sets.values()])
+            found, at, counts = np.unique(np.concatenate(list(sets.values())), return_index=True, return_counts=True)
+            owner = np.where(counts > 1, 0, owner[at])
+            part = (found >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(found), np.int64)
+            order = np.lexsort((owner, part))
+            short = (found >> np.uint64(32 - bits)).astype(np.uint32)[order]
+            ends = np.searchsorted(part[order], np.arange((1 << bits) + 1))
+            rows = []
+            for number, (start, end) in enumerate(zip(ends, ends[1:])):
+                if end > start:
+                    here, n = np.unique(owner[order[start:end]], return_counts=True)
+                    shared = int(n[0]) if here[0] == 0 else 0
+                    n, here = (n[1:], here[1:]) if shared else (n, here)
+                    rows.append((number, shared, short[start:end].tobytes(), n.astype(np.uint32).tobytes(), ids[here - 1].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "shared", "shingles", "counts", "ids"])
+
+    return documents.mapInArrow(run, "part long, shared long, shingles binary, counts binary, ids binary")
+
+
+def count_alone(packed: DataFrame) -> DataFrame:
+    """``set_id`` and ``alone``: how many of its shingles surely occur in no other set.
+
+    Hashes cut to fewer bits can make a shingle look shared, never the reverse.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, place = np.unique(np.concatenate([np.frombuffer(i, np.int64) for i in pdf["ids"]]), return_inverse=True)
+        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in pdf["counts"]])
+        rows = [np.frombuffer(s, np.uint32) for s in pdf["shingles"]]
+        shared = np.unique(np.concatenate([r[:n] for r, n in zip(rows, pdf["shared"])]))
+        short = np.concatenate([r[n:] for r, n in zip(rows, pdf["shared"])])
+        # Equal sets from different tasks give equal keys, which count once.
+        keys = np.unique((short.astype(np.uint64) << np.uint64(32)) | np.repeat(place, counts).astype(np.uint64))
+        short = (keys >> np.uint64(32)).astype(np.uint32)
+        alone = np.ones(len(keys), bool)
+        same = short[1:] == short[:-1]
+        alone[1:][same] = False
+        alone[:-1][same] = False
+        alone &= ~np.isin(short, shared)
+        n = np.bincount((keys[alone] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(ids))
+        return pd.DataFrame({"set_id": ids, "alone": n})[n > 0]
+
+    return (packed.groupBy("part").applyInPandas(run, "set_id long, alone long")
+            .groupBy("set_id").agg(F.sum("alone").alias("alone")))
+
+
+def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``grp`` of sets that share a prefix shingle with another, directly or over others.
+
+    ``sets`` has ``set_id``, ``n`` and the array ``shingles``.  The rarest come first.
+    """
+    each = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("in_sets")).where("in_sets > 1")
+    order = Window.partitionBy("set_id").orderBy("in_sets", "shingle")
+    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("alone")
+    known = each.join(shared, "shingle")
+    alone = known.groupBy("set_id").agg(F.count(F.lit(1)).alias("known")).join(sets.select("set_id", "n"), "set_id").select(
+        "set_id", (F.col("n") - F.col("known")).alias("alone"))
+    prefix = saved(known.join(alone, "set_id").withColumn("at", F.row_number().over(order)).where(F.col("at") <= length)
+                   .select("shingle", "set_id"), "shingle-prefixes")
+    firsts = prefix.groupBy("shingle").agg(F.min("set_id").alias("first"))
+    edges = prefix.join(firsts, "shingle").where("set_id <> first").selectExpr("set_id AS a", "first AS b")
     return components(edges).selectExpr("node AS set_id", "component AS grp")
 
 
@@ -178,19 +212,19 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def group_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` among sets of the same ``grp``, given as ``doc_id``, ``grp``, ``blocks`` and ``hashes``.
+    """Links ``a``, ``b`` among sets of the same ``grp``, given as ``doc_id``, ``grp``, ``blocks`` and ``shingles``.
 
     A group of several blocks is compared block by block, each pair of blocks in a task.
     """
-    own = F.pmod(F.xxhash64("doc_id", "hashes"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("doc_id", "shingles"), F.col("blocks"))
     other = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     tiles = (members.withColumn("own", own).withColumn("other", F.explode(other))
              .where("own <> other OR blocks = 1")
-             .select("grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "hashes"))
+             .select("grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "shingles"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ids = pdf["doc_id"].to_numpy()
-        root = link_sets([np.frombuffer(h, np.uint64) for h in pdf["hashes"]], percent)
+        root = link_sets([np.asarray(h, np.int64) for h in pdf["shingles"]], percent)
         return pd.DataFrame({"a": ids, "b": ids[root]})[ids != ids[root]]
 
     return tiles.groupBy("grp", "i", "j").applyInPandas(run, "a long, b long")
@@ -206,22 +240,26 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = saved(describe(rows, words), "shingle-sets")
-    prefix = saved(prefixes(rows, frequencies(rows, words), words, percent), "shingle-prefixes")
-    groups = saved(candidate_groups(prefix), "candidate-groups")
-    firsts = saved(described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n")), "first-documents")
-    found = firsts.where("first IS NOT NULL").join(groups, "set_id")
-    blocks = found.groupBy("grp").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("blocks"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    chosen = saved(found.join(blocks, "grp").selectExpr("first AS doc_id", "set_id", "grp", "blocks"), "candidates")
+    firsts = saved(described.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("first"), F.max("n_shingles").alias("n")), "first-documents")
+    total = firsts.agg(F.sum("n")).first()[0] or 0
+    alone = count_alone(packed_shingles(rows, words, max(0, math.ceil(math.log2(max(total, 1) / RANGE_SHINGLES)))))
+    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    open_ = saved(firsts.where("first IS NOT NULL").join(alone, "set_id", "left")
+                  .where(F.coalesce("alone", F.lit(0)) < prefix).select(F.col("first").alias("doc_id"), "set_id", "n"), "open-sets")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingles(t, words) for t in batch.column(1).to_pylist()]
             right = [set_id(s) == own for s, own in zip(sets, batch.column(2).to_pylist())]
-            kept = batch.select([0, 3, 4]).append_column("hashes", pa.array([s.tobytes() for s in sets], pa.binary()))
+            kept = batch.select([0, 2, 3]).append_column("shingles", pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())))
             yield kept.filter(pa.array(right, pa.bool_()))
 
-    members = (rows.join(chosen, "doc_id").select("doc_id", "text", "set_id", "grp", "blocks")
-               .mapInArrow(load, "doc_id long, grp long, blocks long, hashes binary"))
+    sets = saved(rows.join(open_, "doc_id").select("doc_id", "text", "set_id", "n")
+                 .mapInArrow(load, "doc_id long, set_id long, n long, shingles array<long>").dropDuplicates(["set_id"]), "open-shingles")
+    groups = saved(candidate_groups(sets, percent), "candidate-groups")
+    blocks = groups.join(sets.select("set_id", "n"), "set_id").groupBy("grp").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("blocks"))
+    members = sets.join(groups.join(blocks, "grp"), "set_id").select("doc_id", "grp", "blocks", "shingles")
     linked = components(group_links(members, percent)).withColumnRenamed("node", "first")
     classes = firsts.join(linked, "first", "left").select("set_id", F.coalesce("component", "first").alias("component"))
     return (described.join(classes, "set_id", "left")

@@ -16,6 +16,7 @@ from wavecast.operators import filters as flt
 from wavecast.operators import rolling as rol
 from wavecast.operators.constructs import Construct, construct_ratings, finalise_dimensions
 from wavecast.operators.ids import position_within
+from wavecast.operators.archive import archive_checks
 from wavecast.operators.imputation import clamp, em_from_statistics, em_impute
 from wavecast.operators.scoring import pulse_band, standard_score, touchpoints
 from wavecast.operators.stacking import stack_slots
@@ -132,49 +133,45 @@ def test_em_two_variables_converges_to_regression(spark):
     assert [r.v for r in clamped.collect()] == [7.0, 1.0, None]
 
 
-def _row_em(X, max_iter=500, eps=1e-3):
-    nr, nc = X.shape
-    seen = ~np.isnan(X)
-    mu = np.nanmean(X, axis=0)
-    complete = seen.all(axis=1)
-    sigma = np.cov(X[complete].T) if complete.sum() > 1 else np.full((nc, nc), np.nan)
-    if np.isnan(sigma).any():
-        sigma = np.diag(np.nanvar(X, axis=0))
-    for _ in range(max_iter):
-        filled = X.copy()
-        resid = np.zeros((nc, nc))
-        for i in range(nr):
-            m, o = np.flatnonzero(~seen[i]), np.flatnonzero(seen[i])
-            if m.size == 0:
-                continue
-            b = sigma[np.ix_(m, o)] @ np.linalg.inv(sigma[np.ix_(o, o)])
-            filled[i, m] = mu[m] + b @ (X[i, o] - mu[o])
-            resid[np.ix_(m, m)] += sigma[np.ix_(m, m)] - b @ sigma[np.ix_(o, m)]
-        mu2 = filled.mean(axis=0)
-        sigma2 = np.cov(filled.T, bias=True) + resid / nr
-        if np.linalg.norm(mu - mu2) < eps and np.linalg.norm(sigma - sigma2, ord=2) < eps:
-            break
-        mu, sigma = mu2, sigma2
-    return mu, sigma
-
-
-def test_em_statistics_equal_row_by_row_em():
+def _statistics(x):
+    """Count, sums, cross-products and observed items of each missingness pattern."""
+    seen = ~np.isnan(x)
+    patterns = sorted({tuple(r) for r in seen.tolist()})
+    parts = [np.nan_to_num(x[(seen == p).all(axis=1)]) for p in patterns]
+    return (np.array([len(r) for r in parts]), np.array([r.sum(0) for r in parts]),
+            np.array([r.T @ r for r in parts]), np.array(patterns))
+
+
+def test_em_reaches_the_closed_form_for_one_sided_missingness():
+    """With only y missing, y's mean follows from the regression on x among complete rows."""
     rng = np.random.default_rng(11)
-    X = rng.integers(1, 8, size=(80, 5)).astype(float)
-    X[:, 1] = np.clip(X[:, 0] + rng.integers(-1, 2, 80), 1, 7)
-    X[rng.random(X.shape) < 0.15] = np.nan
-    X[:, 0][np.isnan(X[:, 0])] = 4.0
-    seen = ~np.isnan(X)
-    groups: dict[tuple, list[int]] = {}
-    for r in range(len(X)):
-        groups.setdefault(tuple(seen[r]), []).append(r)
-    n, s, ss, obs = [], [], [], []
-    for key, rs in groups.items():
-        x = np.nan_to_num(X[rs])
-        n.append(len(rs)), s.append(x.sum(0)), ss.append(x.T @ x), obs.append(key)
-    mu, sigma, _ = em_from_statistics(np.array(n), np.array(s), np.array(ss), np.array(obs))
-    mu_r, sigma_r = _row_em(X)
-    assert np.allclose(mu, mu_r, atol=1e-9) and np.allclose(sigma, sigma_r, atol=1e-9)
+    x = rng.normal(4, 1, 90)
+    y = 0.6 * x + rng.normal(0, 0.5, 90)
+    y[60:] = np.nan
+    mu, sigma, _ = em_from_statistics(*_statistics(np.column_stack([x, y])), max_iter=5000, eps=1e-12)
+    slope, level = np.polyfit(x[:60], y[:60], 1)
+    assert np.allclose(mu, [x.mean(), level + slope * x.mean()])
+    assert np.isclose(sigma[0, 1] / sigma[0, 0], slope)
+
+
+def test_em_falls_back_to_column_means_when_rows_are_too_few(spark):
+    rows = [(96, 1, 1, 2.0, 3.0, 5.0, 1.0), (96, 1, 2, 4.0, 6.0, 1.0, 2.0), (96, 1, 3, 5.0, 1.0, 7.0, 6.0),
+            (96, 1, 4, 6.0, 2.0, 2.0, None), (96, 1, 5, 3.0, None, 4.0, 3.0)]
+    df = spark.createDataFrame(rows, "crt int, rating int, id int, a double, b double, c double, d double")
+    got = {r.id: r for r in em_impute(df, {"t": ["a", "b", "c", "d"]}).collect()}
+    assert got[4].d_imp == pytest.approx(3.0) and got[5].b_imp == pytest.approx(3.0)
+
+
+def test_a_single_later_row_keeps_a_wave_out_of_the_archive(spark):
+    archive = spark.createDataFrame([(w,) for w in (94, 94, 95, 95, 97)], "crt int")
+    assert [tuple(r) for r in archive_checks(archive, [96]).collect()] == [("archive_newer", 97)]
+
+
+def test_numbers_beyond_the_integer_range_match_nothing(spark):
+    from wavecast.functions.values import parse_int
+
+    df = spark.createDataFrame([("99999999999",), ("7.0",)], "x string")
+    assert [r[0] for r in df.select(parse_int("x")).collect()] == [None, 7]
 
 
 def test_em_leaves_observed_cells_and_ignores_row_order(spark):

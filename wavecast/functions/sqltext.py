@@ -61,8 +61,8 @@ def parse_number(x: str, trim: bool = True) -> str:
 
 
 def truncate_int(d: str) -> str:
-    """A double truncated towards zero as an integer; null stays null."""
-    return f"CAST(CASE WHEN {d} >= 0 THEN floor({d}) ELSE ceil({d}) END AS int)"
+    """A double truncated towards zero as an integer; null stays null, and out of range gives null."""
+    return f"try_cast(CASE WHEN {d} >= 0 THEN floor({d}) ELSE ceil({d}) END AS int)"
 
 
 def parse_int(x: str) -> str:
@@ -70,6 +70,12 @@ def parse_int(x: str) -> str:
     return truncate_int(parse_number(x))
 
 
+def parse_whole(x: str) -> str:
+    """Trimmed text read as a whole number: '5.0' is 5, and '5.5' is none."""
+    d = parse_number(x)
+    return f"CASE WHEN ({d}) = floor({d}) THEN try_cast({d} AS int) END"
+
+
 def as_number(x: str, dtype: DataType) -> str:
     """A value of any delivered type as a double: text is parsed, numbers are cast."""
     if isinstance(dtype, StringType):

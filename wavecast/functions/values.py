@@ -36,7 +36,7 @@ def parse_int(c: str | Column) -> Column:
 
 
 def _truncate_int(d: Column) -> Column:
-    return F.when(d.isNotNull(), F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).cast("int"))
+    return F.when(d.isNotNull(), F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("int"))
 
 
 def as_number(c: str | Column, dtype: DataType) -> Column:

@@ -44,7 +44,7 @@ def position_within(df: DataFrame, group: list[str], order: list[str], name: str
     )
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = sorted_df.join(F.broadcast(offsets.select("_pid", *group, "_before", "_first")), ["_pid", *group])
+    out = sorted_df.join(offsets.select("_pid", *group, "_before", "_first"), ["_pid", *group])
     return out.withColumn(name, (F.col("_before") + F.col("_local") - F.col("_first")).cast("long")).drop(
         "_pid", "_local", "_before", "_first"
     )

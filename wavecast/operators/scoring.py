@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavecast.functions.sqltext import double, ident, row_mean, with_columns_sql
-from wavecast.session import broadcast_if_small
 from wavecast.spec import (
     DONT_KNOW,
     ESG_FACTORS,
@@ -32,7 +31,7 @@ def standard_score(x: Column, cm: Column, csd: Column) -> Column:
 
 def attach_codebook(rows: DataFrame, codebook: DataFrame) -> DataFrame:
     """Inner join of rating rows to the codebook row of their wave year and country."""
-    return rows.join(broadcast_if_small(codebook), list(CODEBOOK_KEYS), "inner")
+    return rows.join(codebook, list(CODEBOOK_KEYS), "inner")
 
 
 def standardise_scores(rows: DataFrame, codebook: DataFrame, items: list[str],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavecast.functions.sqltext import clean_item, ident, parse_int, select_sql, text
+from wavecast.functions.sqltext import clean_item, ident, parse_whole, select_sql, text
 from wavecast.spec import (
     BATTERIES,
     MAIN_PAIRING,
@@ -100,9 +100,9 @@ def main_rating_rows(stacked: DataFrame) -> DataFrame:
         "'main' AS feed",
         "resp_token AS response_id",
         *[ident(c) for c in keep],
-        f"{parse_int('rating')} AS rating",
+        f"{parse_whole('rating')} AS rating",
         f"{recode_status_sql('respstatus')} AS status",
-        f"{parse_int('age')} AS age",
+        f"{parse_whole('age')} AS age",
         *_typed_items(stacked),
     ])
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavecast.session import broadcast_if_small
 from wavecast.spec import CAP_TEST, CAP_VALUE, RAKE_MAX_SWEEPS, RAKE_TOL
 
 AGES = (1, 2, 3, 4, 5)
@@ -138,7 +137,7 @@ def _rake_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def cell_weights(rows: DataFrame, codebook: DataFrame) -> DataFrame:
     """Raked weight of every populated cell, with the group's convergence flag."""
-    targets = broadcast_if_small(codebook.select("year", "country", *AGE_TARGETS, *GENDER_TARGETS))
+    targets = codebook.select("year", "country", *AGE_TARGETS, *GENDER_TARGETS)
     counts = rows.where(F.col("gender").isin(*GENDERS) & F.col("age").isin(*AGES)).groupBy(
         "year", *CELL).agg(F.count(F.lit(1)).alias("n"))
     cells = counts.join(targets, ["year", "country"], "inner").drop("year")
@@ -146,9 +145,14 @@ def cell_weights(rows: DataFrame, codebook: DataFrame) -> DataFrame:
 
 
 def rake_weights(rows: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Rows with ``weight`` and ``converged``; rows with null gender (or no codebook) get null."""
+    """Rows with ``weight`` and ``converged``.
+
+    ``converged`` belongs to the whole wave and country; rows without a gender get
+    it too, but no weight.  Without a codebook both are null.
+    """
     weights = cell_weights(rows, codebook)
-    return rows.join(weights, list(CELL), "left")
+    flags = weights.groupBy(*GROUP).agg(F.first("converged").alias("converged"))
+    return rows.join(weights.drop("converged"), list(CELL), "left").join(flags, list(GROUP), "left")
 
 
 def cap_weights(rows: DataFrame, weight: str = "weight") -> DataFrame:

@@ -59,7 +59,8 @@ def platform_rows(spark: SparkSession, root: str, crt: int, scored: DataFrame |
 def platform_file(spark: SparkSession, root: str, scored: DataFrame) -> DataFrame:
     """The platform extract of scored rows (not yet written)."""
     spec = construct_spec(inputs.construct_items(spark, root))
-    dims = [c.name for c in spec] + [f"{c.name}_multi" for c in spec if c.name != PULSE_CONSTRUCT]
+    # The dependent variable is published as scored; all other constructs are whole numbers.
+    dims = [c.name for c in spec if c.name != "dep_var"] + [f"{c.name}_multi" for c in spec if c.name not in (PULSE_CONSTRUCT, "dep_var")]
     columns = contract_columns(inputs.output_columns(spark, root), "platform_file")
     return platform_table(platform_rows(spark, root, 0, scored), columns, dims)
 

@@ -1,15 +1,10 @@
-"""Session helpers: staging folders and size-checked broadcasts."""
+"""Session helpers: staging folders, saved lineage and small look-ups."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables at or below this many rows may be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -35,12 +30,6 @@ def staging_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/wavecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; else leave the join to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
     """Collect a lookup table to the driver, refusing tables that are not small."""
     rows = df.limit(max_rows + 1).collect()

@@ -10,6 +10,7 @@ lets later batches ignore re-deliveries.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,14 @@ def delivery_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether any batch was written yet; a read that fails for another reason stops the batch."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

@@ -92,7 +92,8 @@ def labelled_sample(labelled: DataFrame, per_language: int = LEARN_FROM) -> Data
     The share to take follows from the counts per language, so only that many
     rows are shuffled, however large a language is.
     """
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # Saved, the counts have a known size, so texts are not shuffled by language to meet them.
+    counts = saved(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "language-counts")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     taken = labelled.join(counts, "lang").where(draw < F.lit(1.5 * per_language) / F.col("n"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id", F.xxhash64("text"))

@@ -21,7 +21,7 @@ from wavecast.operators.imputation import clamp, em_from_statistics, em_impute
 from wavecast.operators.scoring import pulse_band, standard_score, touchpoints
 from wavecast.operators.stacking import stack_slots
 from wavecast.operators.weighting import cap_weights, ipf_cells
-from wavecast.sources.deliveries import first_deliveries
+from wavecast.sources.deliveries import delivery_counts, first_deliveries
 from wavecast.spec import MAIN_PAIRING
 
 
@@ -174,6 +174,11 @@ def test_numbers_beyond_the_integer_range_match_nothing(spark):
     assert [r[0] for r in df.select(parse_int("x")).collect()] == [None, 7]
 
 
+def test_em_leaves_a_battery_nobody_answered_null(spark):
+    df = spark.createDataFrame([(96, 1, None, None), (96, 1, None, None)], "crt int, rating int, a double, b double")
+    assert [(r.a_imp, r.b_imp) for r in em_impute(df, {"t": ["a", "b"]}).collect()] == [(None, None)] * 2
+
+
 def test_em_leaves_observed_cells_and_ignores_row_order(spark):
     rng = np.random.default_rng(5)
     data = []
@@ -280,8 +285,9 @@ def test_first_deliveries_keeps_earliest_folder(spark):
         [("t", 2022, 12, 12, 1), ("t", 2023, 2, 12, 2), ("t", 2022, 12, 12, 1), ("u", 2023, 1, 1, 3)],
         "resp_token string, delivery_year int, delivery_month int, month int, coderesp int")
     out = {r.resp_token: r for r in first_deliveries(df).collect()}
-    assert (out["t"].delivery_year, out["t"].delivery_month, out["t"].copies, out["t"].crt) == (2022, 12, 3, 96)
-    assert out["u"].crt == 97
+    assert (out["t"].delivery_year, out["t"].delivery_month, out["t"].crt) == (2022, 12, 96)
+    assert out["u"].crt == 97 and len(out) == 2
+    assert {tuple(r) for r in delivery_counts(df).collect()} == {("t", 3), ("u", 1)}
 
 
 def test_position_within_matches_row_number(spark):

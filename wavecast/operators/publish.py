@@ -118,15 +118,3 @@ def platform_table(rows: DataFrame, columns: list[str], dims: list[str]) -> Data
          if c in ints and c != "global_id" else F.col(f"`{c}`"))
         for c in columns
     ])
-
-
-def write_by_wave(rows: DataFrame, path: str, files_per_wave: int = 16) -> None:
-    """Write an extract partitioned by wave, replacing the waves it holds."""
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns[:2]]), F.lit(files_per_wave))
-    (
-        rows.repartition("crt", salt)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("crt")
-        .parquet(path)
-    )

@@ -14,7 +14,7 @@ from wavecast.operators import filters as flt
 from wavecast.operators.stacking import union_feeds as union_feed_rows
 from wavecast.plans import inputs
 from wavecast.session import staging_path
-from wavecast.sources.deliveries import delivery_month, first_deliveries, write_by_wave
+from wavecast.sources.deliveries import delivery_counts, delivery_month, first_deliveries, write_by_wave
 from wavecast.sources.tables import regional_responses, wave_responses
 from wavecast.spec import BATTERIES, battery_items, slot2_prefix
 
@@ -40,7 +40,8 @@ def ingest_wave_deliveries(spark: SparkSession, root: str, out_path: str | None
     fresh folder under the session's checkpoint folder) and read back from there.
     """
     path = out_path or staging_path(spark, "ingested")
-    write_by_wave(first_deliveries(wave_responses(spark, root)), path)
+    responses = wave_responses(spark, root)
+    write_by_wave(first_deliveries(responses).join(delivery_counts(responses), "resp_token"), path)
     written = spark.read.parquet(path)
     return written.select(
         "resp_token", "year", "month", "crt", "delivery_year", "delivery_month", "copies"

@@ -19,13 +19,13 @@ from wavecast.operators.publish import (
     contract_columns,
     normalise_names,
     platform_table,
-    write_by_wave,
 )
 from wavecast.operators.scoring import esg_scores
 from wavecast.plans import inputs
 from wavecast.plans.imputation import imputed_constructs
 from wavecast.plans.waves import DEFAULT_WAVE, score_wave
 from wavecast.session import cut_lineage, staging_path
+from wavecast.sources.deliveries import write_by_wave
 from wavecast.sources.tables import score_archive, wave_responses
 from wavecast.spec import MODELING_SAMPLE_SEED
 

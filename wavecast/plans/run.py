@@ -19,12 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavecast.operators.publish import write_by_wave
 from wavecast.plans import audience as aud_jobs
 from wavecast.plans import inputs
 from wavecast.plans import publish as pub
 from wavecast.plans.waves import DEFAULT_WAVE, score_wave
 from wavecast.session import staging_path
+from wavecast.sources.deliveries import write_by_wave
 from wavecast.spec import MODELING_SAMPLE_SEED
 
 STAGES = ("clean", "awareness", "score", "platform", "impute", "driver")

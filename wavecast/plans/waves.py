@@ -25,7 +25,8 @@ from wavecast.operators.ids import first_respondent_row, global_ids
 from wavecast.operators.scoring import pulse_band, resolve_industry, standardise_scores, touchpoints
 from wavecast.operators.weighting import cap_weights, rake_weights
 from wavecast.plans import inputs
-from wavecast.session import collect_small, cut_lineage, staging_path
+from wavecast.session import cut_lineage, staging_path
+from wavecast.sources.deliveries import write_by_wave
 from wavecast.sources.tables import SCORE_ARCHIVE_SCHEMA, score_archive
 from wavecast.functions.sqltext import ident, with_columns_sql
 from wavecast.spec import OPTIONAL_ITEMS, all_battery_items, rolled_score_columns, score_columns, score_name
@@ -49,15 +50,18 @@ def unrolled_rows(spark: SparkSession, root: str, waves: list[int], clean: DataF
     return cut_lineage(global_ids(weighted))
 
 
-def history_means(spark: SparkSession, root: str, feed_rows: DataFrame, crt: int) -> DataFrame:
-    """Weighted monthly means of waves c-2..c: archived waves from the archive, the rest from the feeds."""
+def archived_waves(archive: DataFrame, crt: int) -> list[int]:
+    """Which of the two waves before ``crt`` the archive holds."""
+    return sorted(r["crt"] for r in arc.archive_waves(arc.archive_history(archive, crt)).collect())
+
+
+def history_means(archive: DataFrame, archived: list[int], feed_rows: DataFrame) -> DataFrame:
+    """Weighted monthly means of the ``archived`` waves and of those in ``feed_rows``."""
     scores = rolled_score_columns()
-    archive = arc.archive_history(score_archive(spark, root), crt)
-    archived = sorted(int(r["crt"]) for r in collect_small(arc.archive_waves(archive).select("crt")))
-    from_archive = rol.weighted_means(archive.where(F.col("crt").isin(*archived)), scores) if archived else None
-    feed = feed_rows.where(~F.col("crt").isin(*archived)) if archived else feed_rows
-    from_feed = rol.weighted_means(feed, scores)
-    return from_feed.unionByName(from_archive) if from_archive is not None else from_feed
+    from_feed = rol.weighted_means(feed_rows, scores)
+    if not archived:
+        return from_feed
+    return from_feed.unionByName(rol.weighted_means(archive.where(F.col("crt").isin(*archived)), scores))
 
 
 def score_wave(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE, roll: bool = True,
@@ -71,10 +75,13 @@ def score_wave(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE, roll: bo
     """
     spec = construct_spec(inputs.construct_items(spark, root))
     rolled = rolled_score_columns()
-    feed_rows = unrolled_rows(spark, root, [crt - 2, crt - 1, crt] if roll else [crt], clean)
+    archive = score_archive(spark, root)
+    archived = archived_waves(archive, crt) if roll else []
+    waves = [w for w in (crt - 2, crt - 1, crt) if w not in archived] if roll else [crt]
+    feed_rows = unrolled_rows(spark, root, waves, clean)
     rows = feed_rows.where(F.col("crt") == crt)
     if roll:
-        deltas = rol.rolling_deltas(history_means(spark, root, feed_rows, crt), rolled, crt)
+        deltas = rol.rolling_deltas(history_means(archive, archived, feed_rows), rolled, crt)
         rows = rol.apply_rolling(rows, deltas, rolled)
     else:
         rows = with_columns_sql(rows, {f"orig_{s}": ident(s) for s in rolled})
@@ -95,7 +102,7 @@ def score_wave_ratings(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,
     """Score one wave and publish the scored table, partitioned by wave; returns it read back."""
     path = out_path or staging_path(spark, f"scored_{crt}")
     scored = score_wave(spark, root, crt, roll)
-    arc.write_archive(scored, path)
+    write_by_wave(scored, path)
     return spark.read.parquet(path)
 
 
@@ -131,7 +138,7 @@ def archive_wave_scores(spark: SparkSession, root: str, crt: int = ARCHIVE_WAVE,
     """
     if archive_path is None:
         archive_path = staging_path(spark, "score_archive")
-        arc.write_archive(score_archive(spark, root), archive_path)
+        write_by_wave(score_archive(spark, root), archive_path)
     batch = score_wave(spark, root, crt, roll=False)
     batch = batch.withColumn("year", F.col("year").cast("int"))
     out = arc.replace_wave(archive_path, batch, SCORE_ARCHIVE_SCHEMA)

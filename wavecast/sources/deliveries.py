@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavecast.functions.sqltext import ident, select_sql
 from wavecast.functions.values import delivered_wave_year, wave_number
 
 FOLDER = ("delivery_year", "delivery_month")
@@ -33,30 +32,29 @@ def with_wave(records: DataFrame) -> DataFrame:
 def first_deliveries(responses: DataFrame) -> DataFrame:
     """One record per resp_token: the one from its earliest delivery folder.
 
-    A single aggregation with ``min_by``: the partial aggregate collapses repeats
-    map-side, so a token delivered very many times never piles up in one task.
-    Exact repeats in the same folder are copies, so any of them is the record.
-    ``copies`` counts all records seen for the token.
+    Exact repeats in the same folder are copies, so any of them is the record.  Spark
+    keeps only the first row of each token before the shuffle as well as after it, so
+    a token delivered very many times never piles up in one task.  Columns that a
+    query does not use are neither read nor shuffled.
     """
-    body = ", ".join(ident(c) for c in responses.columns if c != "resp_token")
-    folder = ", ".join(ident(c) for c in FOLDER)
-    first = select_sql(
-        responses,
-        ["resp_token", f"min_by(struct({body}), struct({folder})) AS _rec", "CAST(count(1) AS int) AS copies"],
-        group_by=["resp_token"],
-    )
-    return with_wave(select_sql(first, ["resp_token", "_rec.*", "copies"]))
+    order = Window.partitionBy("resp_token").orderBy(*FOLDER)
+    first = responses.withColumn("_nth", F.row_number().over(order)).where("_nth = 1").drop("_nth")
+    return with_wave(first)
+
+
+def delivery_counts(responses: DataFrame) -> DataFrame:
+    """``copies``: how many records were delivered for each resp_token."""
+    return responses.groupBy("resp_token").agg(F.count(F.lit(1)).cast("int").alias("copies"))
 
 
-def write_by_wave(records: DataFrame, path: str, files_per_wave: int = 16) -> None:
-    """Write records partitioned by wave; re-writing a wave replaces only that wave.
+def write_by_wave(rows: DataFrame, path: str) -> None:
+    """Write rows partitioned by wave; re-writing a wave replaces only that wave.
 
-    Rows are spread over ``files_per_wave`` writers per wave by a hash of the token,
-    so a large wave is written by many tasks, not one.
+    Adaptive execution splits large waves over many writers and joins small ones,
+    by their measured size.
     """
-    salt = F.pmod(F.xxhash64("resp_token"), F.lit(files_per_wave))
     (
-        records.repartition("crt", salt)
+        rows.hint("rebalance", F.col("crt"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("crt")

@@ -3,9 +3,10 @@
 Deliveries are read as a file stream with the declared schema.  Each micro-batch
 is handled by ``foreachBatch`` and written under its batch id with overwrite, so
 a batch replayed after a restart rewrites the same files instead of adding rows:
-together with the stream's checkpoint this gives exactly-once tables.  A token
-registry (one row per token and the folder it first arrived in) is the state that
-lets later batches ignore re-deliveries.
+together with the stream's checkpoint this gives exactly-once tables.  A batch costs
+no more than its own rows: which delivery of a token counts is settled when the
+table is read, from a registry of tokens and folders, so it does not matter how the
+stream was split or in what order files came.
 """
 
 from __future__ import annotations
@@ -41,13 +42,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (a replayed batch never sees its own output)."""
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -59,14 +53,22 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def rating_intake_batch(batch: DataFrame, batch_id: int, registry: str, table: str) -> None:
-    """One micro-batch: new tokens only, stacked and cleaned, appended to the rating table."""
-    spark = batch.sparkSession
+    """One micro-batch: its tokens with their folders, and its clean rating rows."""
     first = first_deliveries(batch)
-    seen = _earlier(spark, registry, batch_id)
-    fresh = first if seen is None else first.join(seen.select("resp_token"), "resp_token", "left_anti")
-    _write_batch(fresh.select("resp_token", *FOLDER), registry, batch_id)
-    rows = clean(main_rating_rows(stack_main(fresh)))
-    _write_batch(rows.select("response_id", "ratingorder", "crt", "rating"), table, batch_id)
+    _write_batch(first.select("resp_token", *FOLDER), registry, batch_id)
+    rows = clean(main_rating_rows(stack_main(first)))
+    _write_batch(rows.select("response_id", "ratingorder", "crt", "rating", *FOLDER), table, batch_id)
+
+
+def intake_ratings(registry: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rating rows of each token's earliest folder, once each.
+
+    A later delivery adds nothing, even where the first one holds no usable rating.
+    """
+    folder = F.struct(*FOLDER)
+    first = registry.groupBy(F.col("resp_token").alias("response_id")).agg(F.min(folder).alias("_first"))
+    return (ratings.join(first, "response_id").where(folder == F.col("_first"))
+            .select("response_id", "ratingorder", "crt", "rating").dropDuplicates(["response_id", "ratingorder"]))
 
 
 def stream_rating_intake(spark: SparkSession, root: str, out_path: str | None = None,
@@ -85,7 +87,7 @@ def stream_rating_intake(spark: SparkSession, root: str, out_path: str | None =
     )
     if not _exists(spark, table):
         return spark.createDataFrame([], "response_id string, ratingorder int, crt int, rating int")
-    return spark.read.parquet(table).select("response_id", "ratingorder", "crt", "rating")
+    return intake_ratings(spark.read.parquet(registry), spark.read.parquet(table))
 
 
 def monitor_batch(batch: DataFrame, batch_id: int, path: str) -> None:

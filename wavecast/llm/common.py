@@ -16,6 +16,7 @@ from wavecast.session import staging_path
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # Python's str.split() also splits at these four, which are no white space to the tokenizers.
 _SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
+TASK_ROWS = 1_000_000
 _CHUNK = re.compile(f"[^{WHITE_SPACE}]+")
 
 
@@ -33,6 +34,15 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_few_tasks(rows: DataFrame, n: int) -> DataFrame:
+    """A saved table of ``n`` rows, read in tasks of about a million rows.
+
+    Groups and joins of a table that fits one task need no shuffle, which matters
+    to work in many short steps.  Larger tables are shuffled as usual.
+    """
+    return rows.coalesce(1 + n // TASK_ROWS)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the folder TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

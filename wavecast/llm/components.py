@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavecast.llm.common import saved
+from wavecast.llm.common import in_few_tasks, saved
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -19,12 +19,13 @@ def components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     left = saved(edges.select("a", "b").where("a <> b").distinct(), "components")
-    while not left.isEmpty():
+    while n := left.count():
+        left = in_few_tasks(left, n)
         order = F.col("b") if len(steps) % 2 == 0 else F.xxhash64("b", F.lit(len(steps)))
-        both = left.union(left.select("b", "a"))
+        both = in_few_tasks(left.union(left.select("b", "a")), n)
         near = both.groupBy("a").agg(F.min(F.struct(order.alias("o"), "b")).alias("near"))
         own = F.struct((F.col("a") if len(steps) % 2 == 0 else F.xxhash64("a", F.lit(len(steps)))).alias("o"), F.col("a").alias("b"))
-        moves = saved(near.select(F.col("a").alias("node"), F.least("near", own)["b"].alias("to")), "components")
+        moves = in_few_tasks(saved(near.select(F.col("a").alias("node"), F.least("near", own)["b"].alias("to")), "components"), n)
         steps.append(moves)
         left = saved(
             left.join(moves.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")

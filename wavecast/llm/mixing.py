@@ -8,14 +8,15 @@ cell's weight; the largest weight is kept in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavecast.llm.common import saved, table
+from wavecast.llm.common import in_few_tasks, saved, table
 
 MARGINS = ["source", "language", "topic"]
 FLATTEN = 0.9       # targets are the present shares to this power: below 1, large ones give way to small ones
 ROUNDS = 20
+ROUNDS_A_STEP = 4   # between looks at the distance
 CLOSE = 0.001       # relative distance of any margin from its target at which raking stops
 NONE = "(none)"
 
@@ -60,27 +61,33 @@ def rake(sizes: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     the values present; values without a target, or cells without tokens, get weight 0.
     Margins that contradict each other end after ROUNDS, with the last one met.
     """
+    n = sizes.count()
+    sizes = in_few_tasks(sizes, n)
     total = sizes.agg(F.sum("tokens").cast("double").alias("total"))
-    goals = {}
+    weighted = sizes.withColumn("weight", (F.col("tokens") > 0).cast("double"))
     for margin, shares in targets.items():
         present = shares.join(sizes.where("tokens > 0").select(F.col(margin).alias("value")).distinct(), "value")
         whole = present.agg(F.sum("share").alias("whole"))
-        goals[margin] = saved(present.join(F.broadcast(whole)).join(F.broadcast(total))
-                              .select(F.col("value").alias(margin), (F.col("share") / F.col("whole") * F.col("total")).alias("goal")), "mix-targets")
-    weighted = sizes.withColumn("weight", (F.col("tokens") > 0).cast("double"))
-    for _ in range(ROUNDS):
-        distance = F.lit(0.0)
-        for margin, goal in goals.items():
-            sums = weighted.groupBy(margin).agg(F.sum(F.col("weight") * F.col("tokens")).alias("now"))
-            factor = sums.join(goal, margin, "left").select(
-                margin, F.when(F.col("now") > 0, F.coalesce("goal", F.lit(0.0)) / F.col("now")).otherwise(0.0).alias(f"by_{margin}"))
-            weighted = weighted.join(factor, margin).withColumn("weight", F.col("weight") * F.col(f"by_{margin}"))
-            distance = F.greatest(distance, F.when(F.col("weight") > 0, F.abs(F.col(f"by_{margin}") - 1)).otherwise(0.0))
-        weighted = saved(weighted.withColumn("distance", distance).drop(*[f"by_{m}" for m in goals]), "mix-weights")
+        goals = present.join(F.broadcast(whole)).join(F.broadcast(total)).select(
+            F.col("value").alias(margin), (F.col("share") / F.col("whole") * F.col("total")).alias(f"goal_{margin}"))
+        weighted = weighted.join(goals, margin, "left")
+    weighted = saved(weighted, "mix-targets")
+    for _ in range(0, ROUNDS, ROUNDS_A_STEP):
+        weighted = in_few_tasks(weighted, n)
+        for _ in range(ROUNDS_A_STEP):
+            distance = F.lit(0.0)
+            for margin in targets:
+                now = F.sum(F.col("weight") * F.col("tokens")).over(Window.partitionBy(margin))
+                weighted = weighted.withColumn("now", now).withColumn(
+                    "by", F.when(F.col("now") > 0, F.coalesce(f"goal_{margin}", F.lit(0.0)) / F.col("now")).otherwise(0.0)).select(
+                    *sizes.columns, *[f"goal_{m}" for m in targets], (F.col("weight") * F.col("by")).alias("weight"),
+                    F.when(F.col("weight") * F.col("by") > 0, F.greatest(distance, F.abs(F.col("by") - 1))).otherwise(0.0).alias("distance"))
+                distance = F.col("distance")
+        weighted = saved(weighted, "mix-weights")
         if (weighted.agg(F.max("distance")).first()[0] or 0.0) < CLOSE:
             break
         weighted = weighted.drop("distance")
-    return weighted.drop("distance")
+    return weighted.select(*sizes.columns, "weight")
 
 
 def mix(documents: DataFrame, targets: dict[str, DataFrame] | None = None, language: str = "lang", seed: int = 7) -> DataFrame:

@@ -15,11 +15,12 @@ dropped, so they cost one row per wave after the partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavecast.functions.sqltext import canonical_text, ident, select_sql, text, value_class
+from wavecast.functions.sqltext import NUMBER_PATTERN_SQL, canonical_text, ident, select_sql, text, value_class
+from wavecast.session import cut_lineage
 
 WAVES = ("previous", "current")
 
@@ -189,3 +190,58 @@ def duplicate_deliveries(records: DataFrame, folder: tuple[str, ...] = ("deliver
         F.col(f"_first.{folder[0]}").alias("first_year"), F.col(f"_first.{folder[1]}").alias("first_month"),
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
     )
+
+
+def exact_number(x: str) -> str:
+    """Text of a plain decimal number without sign, zeros or fraction that it does not need; any length, other text unchanged."""
+    plain = f"regexp_replace({x}, '^[+]|^(-?)0+(?=[0-9])', '$1')"
+    plain = f"regexp_replace({plain}, '^(-?)0+(?=[0-9])', '$1')"
+    short = f"regexp_replace(regexp_replace({plain}, '([.][0-9]*[1-9])0+$', '$1'), '[.]0+$', '')"
+    return f"CASE WHEN {x} RLIKE {NUMBER_PATTERN_SQL} THEN CASE WHEN {short} = '-0' THEN '0' ELSE {short} END ELSE {x} END"
+
+
+def raw_delivery_qa(records: DataFrame, declared: DataFrame, identifiers: tuple[str, ...] = ("resp_token",)) -> DataFrame:
+    """Each delivery against that of the month before, field by field, with fields no schema declares.
+
+    ``records`` has delivery_year, delivery_month and ``fields`` (names and values as
+    text); ``declared`` has the known names in ``variable``.  Values are reduced to
+    distinct ones before deliveries meet.  A record without a field counts as having
+    the value null.  Types and values of ``identifiers`` are not compared.
+    """
+    folder = F.col("delivery_year") * 12 + F.col("delivery_month") - 1
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("value")))
+    cells = records.select(folder.alias("at"), F.inline(F.concat("fields", itself))).withColumn(
+        "value", F.when(~F.col("name").isin(*identifiers), F.col("value")))
+    # Saved, so the deliveries are read once; the nameless cells count the records.
+    saved = cut_lineage(cells.groupBy("at", "name", "value").agg(F.count(F.lit(1)).alias("n")))
+    raw = saved.where("name IS NOT NULL")
+    sizes = saved.where("name IS NULL").select("at", F.col("n").alias("records"))
+    pairs = sizes.join(sizes.select((F.col("at") + 1).alias("at"), F.col("records").alias("previous_records")), "at")
+    plain = select_sql(raw, ["at", "name", f"{exact_number('value')} AS value", f"value RLIKE {NUMBER_PATTERN_SQL} AS number", "n"])
+    sides = F.array(F.struct(F.col("at"), F.lit(True).alias("now")), F.struct((F.col("at") + 1).alias("at"), F.lit(False).alias("now")))
+    now, before = F.col("now"), ~F.col("now")
+    values = plain.select("name", "value", "number", "n", F.inline(sides)).groupBy("at", "name", "value", "number").agg(
+        F.sum(F.when(now, F.col("n"))).alias("n"), F.sum(F.when(before, F.col("n"))).alias("n_before"))
+
+    def kind(n: str) -> Column:
+        here = F.col(n).isNotNull()
+        return (F.when(F.bool_and(F.when(here, F.col("number") & ~F.contains("value", F.lit(".")))), "long")
+                .when(F.bool_and(F.when(here, F.col("number"))), "double").otherwise("string"))
+
+    fields = values.groupBy("at", "name").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("n_before"), F.lit(0)).alias("n_before"),
+        kind("n_before").alias("previous_type"), kind("n").alias("current_type"),
+        F.count_if(F.col("n_before").isNull()).alias("new_values"), F.count_if(F.col("n").isNull()).alias("missing_values"))
+    known = declared.select(F.lower("variable").alias("_known")).distinct()
+    both = fields.join(pairs, "at").join(known, F.lower("name") == F.col("_known"), "left")
+    compared = (F.col("n") > 0) & (F.col("n_before") > 0) & ~F.col("name").isin(*identifiers)
+    gap, gap_before = F.col("n") < F.col("records"), F.col("n_before") < F.col("previous_records")
+    return both.select(
+        F.floor(F.col("at") / 12).cast("int").alias("delivery_year"), (F.col("at") % 12 + 1).cast("int").alias("delivery_month"),
+        F.col("name").alias("field"),
+        F.when(F.col("n_before") == 0, "new").when(F.col("n") == 0, "missing").otherwise("common").alias("change"),
+        F.col("_known").isNotNull().alias("declared"),
+        ((F.col("records") - F.col("n")) / F.col("records")).alias("missing_rate"),
+        F.when(compared, F.col("previous_type")).alias("previous_type"), F.when(compared, F.col("current_type")).alias("current_type"),
+        F.when(compared, F.col("new_values") + (gap & ~gap_before).cast("long")).alias("new_values"),
+        F.when(compared, F.col("missing_values") + (gap_before & ~gap).cast("long")).alias("missing_values"))

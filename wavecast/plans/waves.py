@@ -35,15 +35,15 @@ DEFAULT_WAVE = 96
 ARCHIVE_WAVE = 91
 
 
-def unrolled_rows(spark: SparkSession, root: str, waves: list[int], clean: DataFrame | None = None) -> DataFrame:
-    """Clean rating rows of ``waves`` with constructs, unrolled scores, weights and global ids.
+def unrolled_rows(spark: SparkSession, root: str, waves: list[int] | None, clean: DataFrame | None = None) -> DataFrame:
+    """Clean rating rows of ``waves`` (None: of all) with constructs, unrolled scores, weights and global ids.
 
     ``clean`` may be a saved table of clean rating rows; otherwise they are derived.
     """
     spec = construct_spec(inputs.construct_items(spark, root))
     cb = inputs.codebook(spark, root)
     clean = clean if clean is not None else inputs.clean_rating_rows(spark, root)
-    rows = cut_lineage(clean.where(F.col("crt").isin(*waves)))
+    rows = cut_lineage(clean if waves is None else clean.where(F.col("crt").isin(*waves)))
     rated = construct_ratings(rows, spec)
     scored = standardise_scores(rated, cb, all_battery_items() + list(OPTIONAL_ITEMS))
     weighted = cap_weights(rake_weights(scored, cb))

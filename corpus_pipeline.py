@@ -17,6 +17,8 @@ from wavecast.llm import byte_bpe, language, mixing, secrets, similar_texts
 from wavecast.llm.common import saved, table, tokenizer_file
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Near-duplicates share this percentage of their runs of so many words; a copy with a fifth of new text is one.
+COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Of rows that share an id one stays; only such rows are shuffled with their texts.
     """
-    groups = similar_texts.similar_groups(docs)
+    groups = similar_texts.similar_groups(docs, words=COPY_WORDS, percent=COPY_PERCENT)
     kept = saved(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")), "kept-documents")
     once = docs.join(kept.where("n = 1"), "doc_id", "left_semi")
     again = docs.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -83,21 +83,22 @@ def nearby_words(found: DataFrame) -> DataFrame:
 
 
 def disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
-    """``entity`` and ``word`` where the word reveals the entity, by counts over all texts.
+    """``entity`` and ``word`` where the word reveals the entity, by counts over all different texts.
 
-    Copies of a text repeat its surroundings, which count once towards CONTEXTS.
+    Copies of a text count once everywhere, so they neither hide nor reveal a word.
+    Different texts with the same surroundings count once towards CONTEXTS.
     Words are counted over the corpus only if they pass that.
     """
     pairs = (near.groupBy("entity", "word", "text_key").agg(F.min("context").alias("context"))
              .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("both"), F.countDistinct("context").alias("contexts"))
              .where(F.col("contexts") >= CONTEXTS))
     pairs = saved(pairs, "private-words")
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     known = pairs.select("word").distinct()
-    every = texts.select(F.explode(F.array_distinct(F.transform(matches(F.col("text"), WORD), F.lower))).alias("word"))
-    of_word = every.join(known, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    every = texts.select("text_key", F.explode(F.array_distinct(F.transform(matches(F.col("text"), WORD), F.lower))).alias("word"))
+    of_word = every.join(known, "word").groupBy("word").agg(F.countDistinct("text_key").alias("n_word"))
     of_entity = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    total = texts.agg(F.greatest(F.count(F.lit(1)), F.lit(2)).alias("n"))
+    total = texts.agg(F.greatest(F.countDistinct("text_key"), F.lit(2)).alias("n"))
     information = F.log2(F.col("n") / F.col("n_entity"))
     mutual = F.log2(F.col("both") * F.col("n") / (F.col("n_word") * F.col("n_entity")))
     return (pairs.join(of_word, "word").join(of_entity, "entity").join(F.broadcast(total))

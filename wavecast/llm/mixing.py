@@ -3,7 +3,8 @@
 Iterative proportional fitting rakes one weight per (source, language, topic)
 cell until the weighted tokens of each source, language and topic meet their
 targets.  Documents are then sampled with a probability in proportion to their
-cell's weight; the largest weight is kept in full.
+cell's weight, scaled so that a given share of all tokens is kept.  Cells that are
+too small for their weight are kept in full.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from wavecast.llm.common import in_few_tasks, saved, table
 
 MARGINS = ["source", "language", "topic"]
 FLATTEN = 0.9       # targets are the present shares to this power: below 1, large ones give way to small ones
+KEPT = 0.9          # share of all tokens that the sample keeps
 ROUNDS = 20
 ROUNDS_A_STEP = 4   # between looks at the distance
 CLOSE = 0.001       # relative distance of any margin from its target at which raking stops
@@ -90,9 +92,33 @@ def rake(sizes: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return weighted.select(*sizes.columns, "weight")
 
 
-def mix(documents: DataFrame, targets: dict[str, DataFrame] | None = None, language: str = "lang", seed: int = 7) -> DataFrame:
+def scale(weights: DataFrame, kept: float) -> float:
+    """The factor by which ``min(1, factor * weight)`` keeps the share ``kept`` of all tokens.
+
+    If cells of weight 0 leave less than that, all others are kept in full.
+    Newton's method: the tokens kept are concave and linear in pieces, so it
+    climbs to the factor and ends there.
+    """
+    tokens, weight = F.col("tokens").cast("double"), F.col("weight")
+    total = weights.agg(F.sum(tokens)).first()[0] or 0.0
+    factor = 0.0
+    while True:
+        full = weight * F.lit(factor) >= 1
+        whole, rest = weights.agg(F.sum(F.when(full, tokens)), F.sum(F.when(~full, tokens * weight))).first()
+        if not rest:
+            return factor
+        better = (kept * total - (whole or 0.0)) / rest
+        if better <= factor * (1 + 1e-9):
+            return factor
+        factor = better
+
+
+def mix(documents: DataFrame, targets: dict[str, DataFrame] | None = None, language: str = "lang", seed: int = 7,
+        kept: float = KEPT) -> DataFrame:
     """The input's columns with ``_mix``: a struct of each document's cell, weight, probability, and whether it is ``taken``.
 
+    The sample holds about the share ``kept`` of all tokens.  ``whole`` marks cells
+    with probability 1, which can fall short of their targets.
     Without ``targets`` the present shares are flattened.  The draw is a hash of
     ``seed``, the id and the text, so it repeats, and rows that are equal share it.
     Every row gives one row.
@@ -101,14 +127,13 @@ def mix(documents: DataFrame, targets: dict[str, DataFrame] | None = None, langu
     each = with_cells(documents, language)
     sizes = saved(each.groupBy(*[F.col(f"_cell.{m}").alias(m) for m in MARGINS]).agg(F.sum("_cell.tokens").alias("tokens")), "mix-cells")
     weights = rake(sizes, targets or {m: present_targets(sizes, m) for m in MARGINS})
-    largest = weights.agg(F.greatest(F.max("weight"), F.lit(1e-300)).alias("largest"))
-    chances = saved(weights.join(F.broadcast(largest)).select(
+    chances = saved(weights.select(
         *[F.col(m).alias(f"_{m}") for m in MARGINS], F.col("weight").alias("_weight"),
-        (F.col("weight") / F.col("largest")).alias("_probability")), "mix-chances")
+        F.least(F.lit(1.0), F.col("weight") * scale(weights, kept)).alias("_probability")), "mix-chances")
     same = [F.col(f"_cell.{m}") == F.col(f"_{m}") for m in MARGINS]
     return each.join(chances, same).select(*documents.columns, F.struct(
         "_cell.*", F.col("_weight").alias("weight"), F.col("_probability").alias("probability"),
-        (draw < F.col("_probability")).alias("taken")).alias("_mix"))
+        (draw < F.col("_probability")).alias("taken"), (F.col("_probability") == 1).alias("whole")).alias("_mix"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,8 +27,11 @@ PATTERNS = {
 }
 ASSIGNED = r"^[A-Za-z_]+[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)$"
 WINDOW = 20
-# Entropy in bits that a window must reach, for strings of hexadecimal digits and for all others.
-LEAST_HEX, LEAST_MIXED = 3.0, 3.8
+# Entropy in bits that a window must reach.  Of random windows, 99 in 100 reach it if drawn from the 16 hexadecimal
+# digits, from the 36 letters of one case and digits, or from the 62 letters of both cases and digits.
+LEAST_HEX, LEAST_ONE_CASE, LEAST_MIXED = 2.9, 3.4, 3.64
+# A key inside a longer string, such as one behind a prefix and a separator.
+RUN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{20,}+"
 ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|redacted|x{4}|0123456789|abcdefgh"
            r"|^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}")
 _FIRST, _LAST = ord("+"), ord("z")
@@ -60,8 +63,18 @@ def best_window(word: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(word: Column) -> Column:
-    least = F.when(word.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), LEAST_HEX).otherwise(LEAST_MIXED)
-    return F.when(word.rlike(ALLOWED), F.lit(False)).otherwise(best_window(word) >= least)
+    """Whether the string, or a run of letters and digits in it, is as random as a key of its characters.
+
+    Words joined by separators are less random than keys of both cases, but not
+    than those of one case; so only runs without separators count as one case.
+    """
+    def random(part: Column) -> Column:
+        least = (F.when(part.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), LEAST_HEX)
+                 .when(part.rlike("^(?:[0-9a-z]+|[0-9A-Z]+)$"), LEAST_ONE_CASE).otherwise(LEAST_MIXED))
+        return best_window(part) >= least
+
+    parts = F.array_union(F.array(word), matches(word, RUN))
+    return F.when(word.rlike(ALLOWED), F.lit(False)).otherwise(F.exists(parts, random))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:

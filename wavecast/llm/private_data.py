@@ -1,10 +1,11 @@
-"""Finding personal data, and the words near it that give it away.
+"""Finding personal data, and the words that give it away.
 
 Addresses and numbers are found by pattern.  A word can reveal such an entity too:
-a name that stands beside one phone number in several texts and hardly anywhere
+a name that shares several texts with one phone number and stands hardly anywhere
 else.  How much a word reveals is its pointwise mutual information with the
 entity, over the corpus, as a share of the entity's information content.  Words
-above a threshold are marked where they stand beside the entity, to be replaced.
+above a threshold are marked wherever they stand in a text with the entity, to be
+replaced.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavecast.llm.common import saved, table
+from wavecast.llm.components import components
 from wavecast.llm.spans import by_start, listing, located, masked, matches
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -27,9 +29,10 @@ PATTERNS = {
 }
 IP_PARTS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
 WORD = r"\p{L}[\p{L}\p{M}]{2,}+"
-NEAR = 40            # characters on each side of an entity in which words are weighed
 DISCLOSING = 0.9     # share of the entity's information that a word may not reach
-CONTEXTS = 3         # different surroundings that a word and an entity must share
+FAMILIES = 3         # texts, without near copies of each other, that a word and an entity must share
+NEAR_COPY = 80       # percentage of their different words that near copies share
+BANDS, BAND = 8, 4   # bands of minimum hashes, and hashes in each, that bring near copies together
 
 
 def luhn(number: Column) -> Column:
@@ -60,49 +63,65 @@ def entities(documents: DataFrame) -> DataFrame:
         F.filter(located(k, F.col("text"), F.col(f"_{k}"), PATTERNS[k]), valid(k)).alias(k) for k in KINDS])
 
 
-def nearby_words(found: DataFrame) -> DataFrame:
-    """One row per word beside an entity: the text's hash, the entity, its surroundings' hash, and the word's span."""
-    text = F.col("text")
-    each = found.where(F.size("base") > 0).select("text_key", "text", F.explode("base").alias("e"))
-    start = F.greatest(F.lit(0), F.col("e.start") - NEAR)
-    sides = each.select(
-        "text_key", F.concat_ws(":", "e.kind", "e.found").alias("entity"), F.char_length("text").alias("size"), F.explode(F.array(
-            F.struct(start.alias("at"), F.substring(text, start + 1, F.col("e.start") - start).alias("part")),
-            F.struct(F.col("e.end").alias("at"), F.substring(text, F.col("e.end") + 1, F.lit(NEAR)).alias("part")))).alias("side"))
-    part = F.col("side.part")
-    words = (sides.withColumn("_w", matches(part, WORD))
-             .select("text_key", "entity", "size", "side", F.xxhash64(part).alias("context"),
-                     F.explode(located("term", part, F.col("_w"), WORD)).alias("w")))
-    # A word that the edge of the surroundings cuts is no whole word.
-    cut = ((F.col("w.start") == 0) & (F.col("side.at") > 0)) | (
-        (F.col("w.end") == F.char_length(part)) & (F.col("side.at") + F.col("w.end") < F.col("size")))
-    return words.where(~cut).select(
-        "text_key", "entity", "context", F.lower("w.found").alias("word"),
-        F.struct(F.lit("term").alias("kind"), (F.col("side.at") + F.col("w.start")).alias("start"),
-                 (F.col("side.at") + F.col("w.end")).alias("end"), F.col("w.found").alias("found")).alias("span"))
-
-
-def disclosing_words(documents: DataFrame, near: DataFrame) -> DataFrame:
-    """``entity`` and ``word`` where the word reveals the entity, by counts over all different texts.
+def distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.transform(matches(text, WORD), F.lower))
+
+
+def families(words: DataFrame) -> DataFrame:
+    """``text_key`` and ``family``, equal for near copies, of those texts that have any.
+
+    Texts that agree in a band of minimum hashes are compared by all their words.
+    """
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform("words", lambda w: F.xxhash64(F.lit(seed), w)))
+
+    bands = [F.xxhash64(F.lit(b), *[least(BAND * b + k) for k in range(BAND)]) for b in range(BANDS)]
+    each = saved(words.select("text_key", F.explode(F.array(*bands)).alias("band")), "private-bands")
+    firsts = each.groupBy("band").agg(F.min("text_key").alias("first"))
+    pairs = each.join(firsts, "band").where("text_key <> first").select("text_key", "first").distinct()
+    both = pairs.join(words, "text_key").join(words.select(F.col("text_key").alias("first"), F.col("words").alias("others")), "first")
+    alike = 100 * F.size(F.array_intersect("words", "others")) >= NEAR_COPY * F.size(F.array_union("words", "others"))
+    return components(both.where(alike).select(F.col("text_key").alias("a"), F.col("first").alias("b"))).select(
+        F.col("node").alias("text_key"), F.col("component").alias("family"))
+
+
+def disclosing_words(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``text_key`` and ``revealing``: the words that reveal an entity of the text, by counts over all different texts.
 
     Copies of a text count once everywhere, so they neither hide nor reveal a word.
-    Different texts with the same surroundings count once towards CONTEXTS.
-    Words are counted over the corpus only if they pass that.
+    Near copies share nearly all their words, so they count once towards FAMILIES.
     """
-    pairs = (near.groupBy("entity", "word", "text_key").agg(F.min("context").alias("context"))
-             .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("both"), F.countDistinct("context").alias("contexts"))
-             .where(F.col("contexts") >= CONTEXTS))
-    pairs = saved(pairs, "private-words")
+    names = F.array_distinct(F.transform("base", lambda e: F.concat_ws(":", e["kind"], e["found"])))
+    holds = saved(found.where(F.size("base") > 0).select("text_key", F.explode(names).alias("entity")).distinct(), "private-entities")
+    of_entity = holds.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= FAMILIES)
+    holds = saved(holds.join(of_entity, "entity"), "private-entities")
+    # The parts of an address are no words beside it.
+    plain = F.aggregate("base", F.col("text"), lambda t, e: F.replace(t, e["found"], F.lit(" ")))
+    words = saved(found.where(F.size("base") > 0).join(holds.select("text_key").distinct(), "text_key", "left_semi")
+                  .select("text_key", distinct_words(plain).alias("words")).dropDuplicates(["text_key"]), "private-words")
+    holds = saved(holds.join(families(words), "text_key", "left").withColumn("family", F.coalesce("family", "text_key")), "private-families")
+    known = holds.groupBy("entity").agg(F.countDistinct("family").alias("n")).where(F.col("n") >= FAMILIES).select("entity")
+    pairs = saved(holds.join(known, "entity").join(words, "text_key").select("entity", "n_entity", "family", F.explode("words").alias("word"))
+                  .groupBy("entity", "n_entity", "word").agg(F.count(F.lit(1)).alias("both"), F.countDistinct("family").alias("families"))
+                  .where(F.col("families") >= FAMILIES), "private-words")
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    known = pairs.select("word").distinct()
-    every = texts.select("text_key", F.explode(F.array_distinct(F.transform(matches(F.col("text"), WORD), F.lower))).alias("word"))
-    of_word = every.join(known, "word").groupBy("word").agg(F.countDistinct("text_key").alias("n_word"))
-    of_entity = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    every = texts.select("text_key", F.explode(distinct_words(F.col("text"))).alias("word"))
+    of_word = every.join(pairs.select("word").distinct(), "word").groupBy("word").agg(F.countDistinct("text_key").alias("n_word"))
     total = texts.agg(F.greatest(F.countDistinct("text_key"), F.lit(2)).alias("n"))
     information = F.log2(F.col("n") / F.col("n_entity"))
     mutual = F.log2(F.col("both") * F.col("n") / (F.col("n_word") * F.col("n_entity")))
-    return (pairs.join(of_word, "word").join(of_entity, "entity").join(F.broadcast(total))
-            .where((information > 0) & (mutual >= DISCLOSING * information)).select("entity", "word"))
+    revealing = (pairs.join(of_word, "word").join(F.broadcast(total))
+                 .where((information > 0) & (mutual >= DISCLOSING * information)).select("entity", "word"))
+    return holds.join(revealing, "entity").groupBy("text_key").agg(F.collect_set("word").alias("revealing"))
+
+
+def terms() -> Column:
+    """Spans of all ``revealing`` words in ``text``, outside of the entities in ``base``."""
+    forms = F.array_distinct(F.filter(matches(F.col("text"), WORD), lambda w: F.array_contains("revealing", F.lower(w))))
+    pattern = F.when(F.size(forms) > 0, F.concat(
+        F.lit(r"(?<!\p{L}\p{M}{0,9})(?:"), F.array_join(forms, "|"), F.lit(r")(?![\p{L}\p{M}])")))
+    placed = located("term", F.col("text"), F.regexp_extract_all("text", pattern, F.lit(0)), pattern)
+    return F.filter(placed, lambda s: ~F.exists("base", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
 
 
 def find_private(documents: DataFrame) -> DataFrame:
@@ -113,11 +132,9 @@ def find_private(documents: DataFrame) -> DataFrame:
     """
     found = entities(documents)
     base = found.withColumn("base", F.concat(*KINDS)).withColumn("text_key", F.xxhash64("text"))
-    near = saved(nearby_words(base), "private-words")
-    terms = saved(near.join(disclosing_words(documents, near), ["entity", "word"])
-                  .groupBy("text_key").agg(F.array_sort(F.collect_set("span")).alias("terms")), "private-words")
-    return (base.join(terms, "text_key", "left")
-            .select("doc_id", "text", *KINDS, F.concat("base", F.coalesce("terms", F.array().cast(base.schema["base"].dataType))).alias("spans")))
+    revealing = saved(disclosing_words(documents, base), "private-words")
+    return (base.join(revealing, "text_key", "left")
+            .select("doc_id", "text", *KINDS, F.when(F.col("revealing").isNull(), F.col("base")).otherwise(F.concat("base", terms())).alias("spans")))
 
 
 def without_private(documents: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from wavecast.llm.words import Words, byte_kinds, text_blocks
 
 BEST = 10                 # documents per query
 QUERY_BYTES = 1 << 24     # of text per set of queries; each set passes over the documents
-SHARD_POSTINGS = 1 << 22  # of documents that a task searches at a time
+SHARD_POSTINGS = 1 << 21  # of documents that a task searches at a time
 BLOCK_DOCUMENTS = 64      # of a posting list, on average
 DIRECTIONS = 16           # of the sketches that tell which documents are similar
 _KINDS = byte_kinds(bytes(b for b in range(128) if not (48 <= b < 58 or 65 <= b < 91 or 97 <= b < 123)))

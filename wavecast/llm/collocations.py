@@ -29,7 +29,7 @@ LEAST = 100               # occurrences of a phrase
 LONGEST = 5               # words of a phrase
 BEST = 2000               # phrases reported per language
 UNKNOWN = "und"
-SHARD_WORDS = 1 << 22     # held by a task at a time
+SHARD_WORDS = 1 << 21     # held by a task at a time
 PART_BITS = 18            # hash counters of a task that sums them
 MOST_BITS = 30            # of a hash: every task then reads 128 MB of marks.  Fewer marks let more rare phrases be counted, but none is lost
 _KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")

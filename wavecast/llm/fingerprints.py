@@ -2,7 +2,7 @@
 
 Only terms that are neither common nor rare count: those whose inverse document
 frequency lies in a band.  Many random subsets are drawn from this lexicon, with
-shares from a quarter down to a thousandth of it.  For each subset the distinct
+shares from an eighth down to a two-thousandth of it.  For each subset the distinct
 terms that a text has in it are hashed as one set.  An edit changes only the
 hashes of subsets that hold a changed term, so long texts still agree in the small
 subsets and short ones in the large.
@@ -17,17 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from wavecast.llm.words import Words, byte_kinds, mixed, text_blocks
 
 LOWEST_IDF = math.log(10)     # a term that more than a tenth of the texts have says little
 HIGHEST_IDF = math.log(5000)  # bounds the lexicon to 5,000 times the distinct terms of a mean text
-SUBSETS = 64                  # of each size
+SUBSETS = 64                  # of each size, as many as a number has bits
 SIZES = 5                     # each a quarter of the one before
-HELD_TERMS = 1 << 22
+HELD_TERMS = 1 << 21
 _KINDS = byte_kinds(bytes(b for b in range(128) if not (48 <= b < 58 or 65 <= b < 91 or 97 <= b < 123)))
-_SALTS = np.random.default_rng(13).integers(0, 1 << 62, SUBSETS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def distinct_terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +64,11 @@ def lexicon(documents: DataFrame, lowest: float = LOWEST_IDF, highest: float = H
     return np.sort(often.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
+def _coins(hashes: np.ndarray, number: int) -> np.ndarray:
+    """64 random bits per hash, different for each ``number``."""
+    return mixed(mixed(hashes ^ np.uint64((2 * number + 1) * 0x9E3779B97F4A7C15 % (1 << 64))))
+
+
 def subset_hashes(texts: list[str | None], terms: np.ndarray) -> np.ndarray:
     """A row per text with a byte per subset; 0 where the text has no term of it."""
     hashes, text = distinct_terms(texts)
@@ -73,38 +77,49 @@ def subset_hashes(texts: list[str | None], terms: np.ndarray) -> np.ndarray:
     known = terms[place] == hashes if len(terms) else np.zeros(len(hashes), bool)
     known |= np.bincount(text[known], minlength=len(texts))[text] == 0  # texts with no term of the lexicon use all of theirs
     hashes, text = hashes[known], text[known]
-    sums = np.zeros((len(texts) * SUBSETS, SIZES), np.uint64)
+    sums = np.zeros((SIZES, len(texts) * SUBSETS), np.uint64)
     for start in range(0, len(hashes), 1 << 15):
-        drawn = mixed(hashes[start:start + (1 << 15), None] * _SALTS)
-        at, subset = np.nonzero(drawn < np.uint64(1 << 62))
-        slot, drawn = text[start:][at] * SUBSETS + subset, drawn[at, subset]
+        drawn = hashes[start:start + (1 << 15)]
+        # The subsets of each term, a bit for each.
+        members = _coins(drawn, 0) & _coins(drawn, 1) & _coins(drawn, 2)
+        places = np.flatnonzero(np.unpackbits(members.view(np.uint8), bitorder="little").view(bool))
+        term, subset = places >> 6, (places & 63).astype(np.uint64)
         for size in range(SIZES):
-            inside = drawn < np.uint64(1 << (62 - 2 * size))
-            slot, drawn = slot[inside], drawn[inside]
-            np.add.at(sums[:, size], slot, mixed(drawn) | np.uint64(1))
+            if size:
+                members &= _coins(drawn, 2 * size + 1) & _coins(drawn, 2 * size + 2)
+                inside = (members[term] >> subset) & np.uint64(1) == 1
+                term, subset = term[inside], subset[inside]
+            np.add.at(sums[size], text[start + term] * SUBSETS + subset.astype(np.int64), drawn[term])
     found = np.where(sums == 0, 0, mixed(sums) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
-    return found.reshape(len(texts), SUBSETS, SIZES).transpose(0, 2, 1).reshape(len(texts), -1)
+    return found.reshape(SIZES, len(texts), SUBSETS).transpose(1, 0, 2).reshape(len(texts), -1)
 
 
-def fingerprints(rows: DataFrame, terms: np.ndarray, columns: dict[str, str] | None = None) -> DataFrame:
+def fingerprints(rows: DataFrame, terms: np.ndarray, columns: dict[str, str] | None = None, near: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """``rows`` with the fingerprint of each text column of ``columns`` in place of the text.
 
     ``columns`` maps text columns to the names of their fingerprints, by default
-    ``text`` to ``fingerprint``; other columns of these names are replaced.  Equal texts have
-    equal fingerprints.  A missing text counts as empty; an empty text's fingerprint is all zeros.
-    The order of rows within a partition stays.
+    ``text`` to ``fingerprint``.  ``near`` names columns for the likeness of two of the texts.
+    Other columns of all these names are replaced.  Equal texts have equal fingerprints.  A
+    missing text counts as empty; the fingerprint of a text without terms is all zeros.
     """
-    columns = columns or {"text": "fingerprint"}
-    kept = [f for f in rows.schema.fields if f.name not in {*columns, *columns.values()}]
+    columns, near = columns or {"text": "fingerprint"}, near or {}
+    texts = list(dict.fromkeys([*columns, *(c for pair in near.values() for c in pair)]))
+    kept = [f for f in rows.schema.fields if f.name not in {*texts, *columns.values(), *near}]
     shared = rows.sparkSession.sparkContext.broadcast(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, next(iter(columns))):
-            made = [pa.array([h.tobytes().hex() for h in subset_hashes(batch[c].to_pylist(), shared.value)], pa.string()) for c in columns]
-            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), *made], names=[*(f.name for f in kept), *columns.values()])
-
-    return (rows.select(*(F.col(f"`{f.name}`") for f in kept), *(F.col(c).cast("string").alias(c) for c in columns))
-            .mapInArrow(run, StructType([*kept, *(StructField(c, StringType()) for c in columns.values())])))
+        for batch in text_blocks(batches, texts[0]):
+            given = [["" if t is None else t for t in batch[c].to_pylist()] for c in texts]
+            once = list(dict.fromkeys(t for column in given for t in column))
+            prints = dict(zip(once, (h.tobytes().hex() for h in subset_hashes(once, shared.value))))
+            of = {c: [prints[t] for t in column] for c, column in zip(texts, given)}
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[f.name] for f in kept), *(pa.array(of[c], pa.string()) for c in columns), *(pa.array(likeness(of[a], of[b]), pa.float64()) for a, b in near.values())],
+                names=[*(f.name for f in kept), *columns.values(), *near])
+
+    made = [*(StructField(c, StringType()) for c in columns.values()), *(StructField(c, DoubleType()) for c in near)]
+    return (rows.select(*(F.col(f"`{f.name}`") for f in kept), *(F.col(f"`{c}`").cast("string").alias(c) for c in texts))
+            .mapInArrow(run, StructType([*kept, *made])))
 
 
 def likeness(some: list[str], others: list[str]) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import compute
 
 LETTER, GAP, BREAK = 0, 1, 2
-BLOCK_BYTES = 1 << 22       # hashed at a time; longer only if a single word is
+BLOCK_BYTES = 1 << 20       # hashed at a time; longer only if a single word is
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _VALUES[65:91] = _VALUES[97:123]  # A-Z hash as a-z

@@ -2,7 +2,8 @@
 
 1. Words and word pairs are counted by a hash of so many bits.  Where all that
    share a hash are rare together, each is, and no phrase holding one can be frequent.
-2. Texts are cut at rare pairs.  What is left goes into an FM-index per shard of
+   Texts are cut at rare pairs, and phrases of all lengths in the rest are counted in the same way.
+2. Texts are cut again, at what that showed to be rare.  What is left goes into an FM-index per shard of
    texts: the Burrows-Wheeler transform of its word ids, sorted as deep as the
    longest phrase.  Extending all its intervals to the left word by word gives every
    phrase with its count; an interval's own parts are the phrase's extensions to
@@ -13,7 +14,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,17 @@ MOST_BITS = 30            # of a hash: every task then reads 128 MB of marks.  F
 _KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 
 
+class Marks:
+    """A bit for each value that the first ``bits`` bits of a key can have, packed by eight."""
+
+    def __init__(self, marks: np.ndarray, bits: int):
+        self.marks, self.bits = marks, bits
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys >> np.uint64(64 - self.bits)
+        return (self.marks[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
 class KeyedWords(Words):
     """Words of a batch of ``lang`` and ``text`` with ``keys`` that differ between languages.
 
@@ -47,11 +59,34 @@ class KeyedWords(Words):
         salts = np.array([xxhash.xxh3_64_intdigest(x) for x in self.langs], np.uint64)
         self.keys = np.maximum(mixed(self.hashes + salts[self.text]), 1)
         self.paired = self.piece[1:] == self.piece[:-1]
-        self.pairs = mixed(self.keys[:-1] * np.uint64(3) + self.keys[1:])
-
-
-def frequent_hashes(documents: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A mark for each hash of ``bits`` bits that words and pairs reach ``least`` times, packed by eight."""
+        self.pairs = longer(self.keys[:-1], self.keys[1:])
+
+    def bound(self, marks: Marks) -> np.ndarray:
+        """Whether each word may form a frequent phrase with the next."""
+        often = marks.has(self.keys)
+        bound = self.paired & often[1:] & often[:-1]
+        bound[bound] = marks.has(self.pairs[bound])
+        return bound
+
+    def phrase_keys(self, marks: Marks, longest: int) -> Iterator[np.ndarray]:
+        """Keys of all phrases of 1 to ``longest`` words that hold no rare pair."""
+        bound = self.bound(marks)
+        yield self.keys[np.append(False, bound) | np.append(bound, False)]
+        keys, whole = self.pairs, bound
+        yield keys[whole]
+        for size in range(3, longest + 1):
+            whole = whole[:-1] & bound[size - 2:]
+            keys = longer(keys[:-1], self.keys[size - 1:])
+            yield keys[whole]
+
+
+def longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of ``phrases`` with one word more each."""
+    return mixed(phrases * np.uint64(3) + words)
+
+
+def frequent_hashes(documents: DataFrame, keys_of: Callable[[KeyedWords], Iterable[np.ndarray]], least: int, bits: int) -> Marks:
+    """Marks for the hashes that the keys of all batches reach ``least`` times together."""
     part_bits = min(PART_BITS, bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +100,7 @@ def frequent_hashes(documents: DataFrame, least: int, bits: int) -> np.ndarray:
             return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "slots", "counts"])
 
         for batch in text_blocks(batches):
-            words = KeyedWords(batch)
-            for keys in (words.keys, words.pairs[words.paired]):
+            for keys in keys_of(KeyedWords(batch)):
                 held.append((keys >> np.uint64(64 - bits)).astype(np.uint32))
                 size += len(keys)
             if size > 2 * SHARD_WORDS:
@@ -85,12 +119,7 @@ def frequent_hashes(documents: DataFrame, least: int, bits: int) -> np.ndarray:
     size = (1 << part_bits) // 8
     for row in documents.mapInArrow(count, "part long, slots binary, counts binary").groupBy("part").applyInPandas(mark, "part long, marks binary").collect():
         marks[row.part * size:(row.part + 1) * size] = np.frombuffer(row.marks, np.uint8)
-    return marks
-
-
-def is_marked(keys: np.ndarray, marks: np.ndarray, bits: int) -> np.ndarray:
-    slots = keys >> np.uint64(64 - bits)
-    return (marks[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8)) & 1 == 1
+    return Marks(marks, bits)
 
 
 class PhraseIndex:
@@ -124,7 +153,7 @@ class PhraseIndex:
             yield size, self.suffixes[edges[kept]], counts[kept]
 
 
-def count_phrases(documents: DataFrame, marks: np.ndarray, bits: int, longest: int) -> DataFrame:
+def count_phrases(documents: DataFrame, marks: Marks, longest: int) -> DataFrame:
     """``lang``, ``phrase``, ``n_words`` and ``n`` per shard of texts, for words and phrases that may be frequent.
 
     A row without a phrase counts all words of a language.
@@ -138,14 +167,13 @@ def count_phrases(documents: DataFrame, marks: np.ndarray, bits: int, longest: i
         def add(self, words: KeyedWords) -> None:
             for lang, n in zip(words.langs, words.counts.tolist()):
                 self.totals[lang] = self.totals.get(lang, 0) + n
-            often = is_marked(words.keys, shared.value, bits)
+            often = shared.value.has(words.keys)
             keys, at, counts = np.unique(words.keys[often], return_index=True, return_counts=True)
             self.singles.append((keys, counts))
             new = np.array([k not in self.words for k in keys.tolist()], bool)
             at = np.flatnonzero(often)[at[new]]
             self.words.update(zip(keys[new].tolist(), zip([words.langs[t] for t in words.text[at].tolist()], words.spelled(at))))
-            bound = words.paired & often[1:] & often[:-1]
-            bound[bound] = is_marked(words.pairs[bound], shared.value, bits)
+            bound = words.bound(shared.value)
             before, after = np.append(False, bound), np.append(bound, False)
             kept = before | after
             ends = np.cumsum(~after[kept])
@@ -164,7 +192,11 @@ def count_phrases(documents: DataFrame, marks: np.ndarray, bits: int, longest: i
             spelled = np.array(spelled, object)
             langs = np.array(langs, object)
             for size, at, counts in PhraseIndex(np.append(ids, 0), longest).phrases():
-                for some in np.array_split(np.arange(len(at)), 1 + len(at) // 50_000):
+                phrase = keys[ids[at]]
+                for k in range(1, size):
+                    phrase = longer(phrase, keys[ids[at + k]])
+                often = np.flatnonzero(shared.value.has(phrase))
+                for some in np.array_split(often, 1 + len(often) // 50_000):
                     columns = [spelled[ids[at[some] + k]] for k in range(size)]
                     yield batch(langs[ids[at[some]]], list(map(" ".join, zip(*columns))), size, counts[some])
 
@@ -196,7 +228,10 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LO
     texts = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(12, math.ceil(math.log2(max(size, 1) / 64))), MOST_BITS)
-    counts = count_phrases(texts, frequent_hashes(texts, least, bits), bits, longest)
+    pairs = frequent_hashes(texts, lambda words: (words.keys, words.pairs[words.paired]), least, bits)
+    shared = documents.sparkSession.sparkContext.broadcast(pairs)
+    phrases = frequent_hashes(texts, lambda words: words.phrase_keys(shared.value, longest), least, bits)
+    counts = count_phrases(texts, phrases, longest)
     return saved(counts.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least)), "phrases")
 
 

@@ -17,7 +17,7 @@ from wavecast.operators import rolling as rol
 from wavecast.operators.constructs import Construct, construct_ratings, finalise_dimensions
 from wavecast.operators.ids import position_within
 from wavecast.operators.archive import archive_checks
-from wavecast.operators.imputation import clamp, em_from_statistics, em_impute
+from wavecast.operators.imputation import Answers, Fit, clamp, em_impute
 from wavecast.operators.scoring import pulse_band, standard_score, touchpoints
 from wavecast.operators.stacking import stack_slots
 from wavecast.operators.weighting import cap_weights, ipf_cells
@@ -133,22 +133,16 @@ def test_em_two_variables_converges_to_regression(spark):
     assert [r.v for r in clamped.collect()] == [7.0, 1.0, None]
 
 
-def _statistics(x):
-    """Count, sums, cross-products and observed items of each missingness pattern."""
-    seen = ~np.isnan(x)
-    patterns = sorted({tuple(r) for r in seen.tolist()})
-    parts = [np.nan_to_num(x[(seen == p).all(axis=1)]) for p in patterns]
-    return (np.array([len(r) for r in parts]), np.array([r.sum(0) for r in parts]),
-            np.array([r.T @ r for r in parts]), np.array(patterns))
-
-
 def test_em_reaches_the_closed_form_for_one_sided_missingness():
     """With only y missing, y's mean follows from the regression on x among complete rows."""
     rng = np.random.default_rng(11)
     x = rng.normal(4, 1, 90)
     y = 0.6 * x + rng.normal(0, 0.5, 90)
     y[60:] = np.nan
-    mu, sigma, _ = em_from_statistics(*_statistics(np.column_stack([x, y])), max_iter=5000, eps=1e-12)
+    fit, answers = Fit(2, max_iter=5000, eps=1e-12), Answers(np.column_stack([x, y]))
+    while not fit.done:
+        fit.advance(fit.measure(answers))
+    mu, sigma = fit.mu, fit.sigma
     slope, level = np.polyfit(x[:60], y[:60], 1)
     assert np.allclose(mu, [x.mean(), level + slope * x.mean()])
     assert np.isclose(sigma[0, 1] / sigma[0, 0], slope)
@@ -197,6 +191,21 @@ def test_em_leaves_observed_cells_and_ignores_row_order(spark):
         assert r.c_imp == pytest.approx(two[i].c_imp, abs=1e-9)
 
 
+def test_em_spreads_a_dominant_company_over_tasks(spark):
+    """A company above the row limit of one task gets the same answers as if fitted in one."""
+    rng = np.random.default_rng(8)
+    x = np.clip(np.round(rng.normal(4, 1.2, (900, 1)) + rng.normal(0, 1, (900, 4))), 1, 7)
+    x[rng.random(x.shape) < 0.15] = np.nan
+    rows = [(96, 1 if i % 10 else 2 + i % 3, i, *(None if np.isnan(v) else float(v) for v in r), None) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "crt int, rating int, id int, a double, b double, c double, d double, e double").repartition(7)
+    batteries = {"t": ["a", "b", "c"], "u": ["d", "e"]}
+    alone, spread = ({r.id: r for r in em_impute(df, batteries, key=("id",), local_rows=n).collect()} for n in (10_000, 100))
+    assert len(alone) == len(spread) == 900
+    for i, r in alone.items():
+        assert r.e_imp is None and spread[i].e_imp is None
+        assert [spread[i][f"{c}_imp"] for c in "abcd"] == pytest.approx([r[f"{c}_imp"] for c in "abcd"], abs=1e-9)
+
+
 def test_familiarity_distribution_example(spark):
     people = spark.createDataFrame(
         [([{"rating": 7, "answer": a} for a in [1, 4, 4, 7, 99]] + [{"rating": 7, "answer": None}],)],

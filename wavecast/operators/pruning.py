@@ -46,7 +46,8 @@ REGIONAL_JUNK_PREFIXES = (
     "Companies_", "Companies2_",
 )
 
-_ROUTING = re.compile("^(" + "|".join(re.escape(p) for p in ROUTING_PREFIXES) + r")\d+$", re.IGNORECASE)
+# In the syntax that both Python and Spark's ``rlike`` read.
+ROUTING_PATTERN = "(?i)^(" + "|".join(ROUTING_PREFIXES) + ")[0-9]+$"
 
 
 def routing_columns(columns: list[str], feed: str = "main") -> list[str]:
@@ -54,7 +55,7 @@ def routing_columns(columns: list[str], feed: str = "main") -> list[str]:
     if feed == "regional":
         prefixes = tuple(p.lower() for p in REGIONAL_JUNK_PREFIXES)
         return [c for c in columns if c.lower().startswith(prefixes)]
-    return [c for c in columns if _ROUTING.match(c)]
+    return [c for c in columns if re.match(ROUTING_PATTERN, c)]
 
 
 def prune_columns(df: DataFrame, feed: str = "main") -> DataFrame:

@@ -1,7 +1,7 @@
 """Per-row scoring: country standardisation, pulse bands, touchpoints, industry, ESG.
 
-All of these are projections; the only join is the country codebook, a fixed-size
-dimension that is broadcast after its size is checked.
+All of these are projections; the only join is the country codebook, which must hold
+one row per year and country.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavecast.functions.sqltext import double, ident, row_mean, with_columns_sql
+from wavecast.operators.joins import one_per_key
 from wavecast.spec import (
     DONT_KNOW,
     ESG_FACTORS,
@@ -30,8 +31,11 @@ def standard_score(x: Column, cm: Column, csd: Column) -> Column:
 
 
 def attach_codebook(rows: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Inner join of rating rows to the codebook row of their wave year and country."""
-    return rows.join(codebook, list(CODEBOOK_KEYS), "inner")
+    """Inner join of rating rows to the codebook row of their wave year and country.
+
+    Fails if the codebook has different rows for a year and country.
+    """
+    return rows.join(one_per_key(codebook, CODEBOOK_KEYS, "codebook"), list(CODEBOOK_KEYS), "inner")
 
 
 def standardise_scores(rows: DataFrame, codebook: DataFrame, items: list[str],

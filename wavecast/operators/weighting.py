@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wavecast.operators.joins import one_per_key
 from wavecast.spec import CAP_TEST, CAP_VALUE, RAKE_MAX_SWEEPS, RAKE_TOL
 
 AGES = (1, 2, 3, 4, 5)
@@ -136,8 +137,11 @@ def _rake_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def cell_weights(rows: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Raked weight of every populated cell, with the group's convergence flag."""
-    targets = codebook.select("year", "country", *AGE_TARGETS, *GENDER_TARGETS)
+    """Raked weight of every populated cell, with the group's convergence flag.
+
+    Fails if the codebook has different targets for a year and country.
+    """
+    targets = one_per_key(codebook.select("year", "country", *AGE_TARGETS, *GENDER_TARGETS), ("year", "country"), "codebook")
     counts = rows.where(F.col("gender").isin(*GENDERS) & F.col("age").isin(*AGES)).groupBy(
         "year", *CELL).agg(F.count(F.lit(1)).alias("n"))
     cells = counts.join(targets, ["year", "country"], "inner").drop("year")

@@ -8,15 +8,11 @@ flattened into top-level columns.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavecast.operators.pruning import routing_columns
+from wavecast.operators.pruning import ROUTING_PATTERN
 from wavecast.sources.tables import WAVE_RESPONSES_SCHEMA
 
 
@@ -52,40 +48,31 @@ def scan_json_deliveries(spark: SparkSession, root: str, year: int, month: int,
     return flatten(records)
 
 
-RAW_FIELDS = "delivery_year int, delivery_month int, resp_token string, fields array<struct<name:string,value:string>>"
-
-
-def leaves(value: object, name: str = "") -> Iterator[tuple[str, str]]:
-    """Dotted name and text of every non-null leaf of a JSON value; arrays count as one leaf, written as JSON."""
-    if isinstance(value, dict):
-        for key, inner in value.items():
-            yield from leaves(inner, f"{name}.{key}" if name else key)
-    elif value is not None:
-        yield name, value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+# What stands before a number outside of strings, and the number.
+_NUMBERS = r"""\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
 
 
-def scan_raw_records(spark: SparkSession, root: str) -> DataFrame:
+def scan_raw_records(spark: SparkSession, root: str, depth: int = 4) -> DataFrame:
     """Every record of all deliveries with whatever fields it holds, without routing fields.
 
     Records are JSON lines in folders ``delivery_year=.../delivery_month=...``.  No
     schema is declared, so a field that only one delivery has still shows up.
-    ``fields`` lists names and values as text, by name; numbers keep their digits and
-    names that differ in case are different fields.
+    ``fields`` lists names and values as text, by name.  Objects give a field for each
+    of theirs, named ``outer.inner``, down to ``depth`` levels; what lies deeper, and
+    arrays, are one field of JSON text in which numbers are quoted.  Numbers keep their digits and
+    names that differ in case are different fields.  A line that is no JSON object fails the read.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for year, month, line in zip(*(c.to_pylist() for c in batch.columns)):
-                found = dict(leaves(json.loads(line, parse_int=str, parse_float=str)))
-                routing = set(routing_columns(list(found)))
-                fields = [{"name": n, "value": v} for n, v in sorted(found.items()) if n not in routing]
-                rows.append({"delivery_year": year, "delivery_month": month, "resp_token": found.get("resp_token"), "fields": fields})
-            yield pa.RecordBatch.from_pylist(rows, schema=RAW_ARROW)
-
-    lines = spark.read.schema("value string, delivery_year int, delivery_month int").text(root)
-    return lines.where("trim(value) <> ''").select("delivery_year", "delivery_month", "value").mapInArrow(read, RAW_FIELDS)
-
-
-RAW_ARROW = pa.schema([
-    ("delivery_year", pa.int32()), ("delivery_month", pa.int32()), ("resp_token", pa.string()),
-    ("fields", pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())])))])
+    lines = spark.read.schema("value string, delivery_year int, delivery_month int").text(root).where("trim(value) <> ''")
+    # As strings, numbers keep the digits they were delivered with.
+    found = lines.select("delivery_year", "delivery_month", F.regexp_replace("value", _NUMBERS, '$1"$2"').alias("_line")).selectExpr(
+        "delivery_year", "delivery_month", "transform(map_entries(from_json(_line, 'map<string,variant>', map('mode', 'FAILFAST'))), "
+        "e -> named_struct('name', e.key, 'value', e.value)) AS fields")
+    for _ in range(depth):
+        found = found.withColumn("fields", F.expr("""flatten(transform(fields, f -> CASE
+            WHEN try_cast(f.value AS map<string,variant>) IS NULL THEN array(f)
+            ELSE transform(map_entries(CAST(f.value AS map<string,variant>)), e -> named_struct('name', concat(f.name, '.', e.key), 'value', e.value)) END))"""))
+    text = F.transform("fields", lambda f: F.struct(f["name"].alias("name"), f["value"].cast("string").alias("value")))
+    found = found.withColumn("fields", F.array_sort(F.filter(text, lambda f: f["value"].isNotNull())))
+    token = F.filter("fields", lambda f: f["name"] == "resp_token")
+    return found.select("delivery_year", "delivery_month", F.try_element_at(token, F.lit(1))["value"].alias("resp_token"),
+                        F.filter("fields", lambda f: ~f["name"].rlike(ROUTING_PATTERN)).alias("fields"))

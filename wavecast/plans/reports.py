@@ -20,8 +20,8 @@ from wavecast.plans import inputs
 from wavecast.plans.scoring import filled_rows, pulse_by_company, rated_rows, weighted_mean
 from wavecast.plans.waves import unrolled_rows
 from wavecast.session import cut_lineage, staging_path
-from wavecast.sources.deliveries import write_by_wave
-from wavecast.sources.tables import SCORE_ARCHIVE_SCHEMA, score_archive
+from wavecast.sources.snapshots import read_snapshot, replace_parts, versions
+from wavecast.sources.tables import SCORE_ARCHIVE_SCHEMA, score_archive, wave_responses
 
 WEIGHTING = ["year", "crt", "country", "age", "gender"]
 
@@ -101,8 +101,8 @@ def extend_archive(spark: SparkSession, root: str, path: str) -> DataFrame:
     their three-wave means rest on fewer months.
     """
     rows = unrolled_rows(spark, root, None)
-    write_by_wave(conform_to(rows, SCORE_ARCHIVE_SCHEMA), path)
-    archive = spark.read.parquet(path)
+    replace_parts(conform_to(rows, SCORE_ARCHIVE_SCHEMA), path)
+    archive = read_snapshot(spark, path, SCORE_ARCHIVE_SCHEMA)
     waves = archive.select("crt").distinct()
     needed = rows.select("crt").distinct().select(F.explode(F.array(F.col("crt") - 1, F.col("crt") - 2)).alias("crt")).distinct()
     missing = sorted(r["crt"] for r in needed.join(waves, "crt", "left_anti").collect())
@@ -118,7 +118,54 @@ def reputation_history(spark: SparkSession, root: str, archive_path: str | None
     """
     if archive_path is None:
         archive_path = staging_path(spark, "score_history")
-        write_by_wave(score_archive(spark, root), archive_path)
+        replace_parts(score_archive(spark, root), archive_path)
     archive = extend_archive(spark, root, archive_path)
     return reports.pulse_history(archive, weighted_mean("pulse_g_reb", "weight_final")).select(
         "crt", "country", "company", "n", "pulse", "rolling_pulse", "rolling_change")
+
+
+VERSIONS_SCHEMA = "version int, crt int, country int, company int, n long, pulse double, rolling_pulse double"
+
+
+def publish_score_versions(spark: SparkSession, root: str, path: str) -> list[int]:
+    """Publish the company scores of every monthly run as a version of the table at ``path``; returns the runs.
+
+    A run knows the archive and what was delivered up to its month, and weights its rows anew.  A response
+    counts from its first delivery on, so later deliveries change no earlier run.  Runs that ``path`` has
+    already are not repeated, so a stopped job goes on where it was.
+    """
+    cb = inputs.codebook(spark, root)
+    scored = standardise_scores(rated_rows(spark, root), cb, [])
+    known = F.coalesce(wave_number("delivery_year", "delivery_month"), F.col("crt"))
+    rows = cut_lineage(scored.select(*WEIGHTING, "company", "pulse_g_reb", known.cast("int").alias("known")))
+    archived = cut_lineage(pulse_sums(score_archive(spark, root)))
+    folders = wave_responses(spark, root).select(wave_number("delivery_year", "delivery_month").cast("int").alias("run")).distinct()
+    runs = sorted(r.run for r in folders.collect())  # one per delivered month
+    for run in runs[len(versions(spark, path)):]:
+        now = rows.where(F.col("known") <= run)
+        sums = pulse_sums(cap_weights(rake_weights(now, cb)))
+        history = archived.join(sums.select("crt").distinct(), "crt", "left_anti").unionByName(sums)
+        scores = reports.pulse_history(history, F.try_divide(F.sum("total"), F.sum("weight")), F.sum("rows"))
+        replace_parts(scores.select(F.lit(run).alias("version"), "crt", "country", "company", "n", "pulse", "rolling_pulse"), path, by="version")
+    return runs
+
+
+def pulse_sums(rows: DataFrame) -> DataFrame:
+    """What the weighted pulse of each wave, country and company is made of."""
+    both = F.when(F.col("pulse_g_reb").isNotNull(), F.col("weight_final"))
+    weight = F.sum(both)
+    return rows.groupBy("crt", "country", "company").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(both * F.col("pulse_g_reb")).alias("total"), F.when(weight != 0, weight).alias("weight"))
+
+
+def score_versions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every run's company scores as they stood when published, and how each run revised the one before."""
+    path = path or staging_path(spark, "score_versions")
+    runs = publish_score_versions(spark, root, path)
+    schema = spark.createDataFrame([], VERSIONS_SCHEMA).schema
+    scores = read_snapshot(spark, path, schema)
+    order = spark.createDataFrame(list(zip(runs[1:], runs)), "version int, before int")
+    before = scores.selectExpr("version AS before", "crt", "country", "company", "rolling_pulse AS earlier")
+    compared = scores.join(order, "version", "left").join(before, ["before", "crt", "country", "company"], "left")
+    return compared.select("version", "crt", "country", "company", "n", F.round("pulse", 4).alias("pulse"), F.round("rolling_pulse", 4).alias("rolling_pulse"),
+                           F.round(F.col("rolling_pulse") - F.col("earlier"), 4).alias("revision"))

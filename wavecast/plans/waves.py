@@ -27,6 +27,7 @@ from wavecast.operators.weighting import cap_weights, rake_weights
 from wavecast.plans import inputs
 from wavecast.session import cut_lineage, staging_path
 from wavecast.sources.deliveries import write_by_wave
+from wavecast.sources.snapshots import replace_parts
 from wavecast.sources.tables import SCORE_ARCHIVE_SCHEMA, score_archive
 from wavecast.functions.sqltext import ident, with_columns_sql
 from wavecast.spec import OPTIONAL_ITEMS, all_battery_items, rolled_score_columns, score_columns, score_name
@@ -132,13 +133,13 @@ def archive_wave_scores(spark: SparkSession, root: str, crt: int = ARCHIVE_WAVE,
                         archive_path: str | None = None) -> DataFrame:
     """Score wave ``crt`` and put its unrolled scores into a working copy of the archive.
 
-    Without ``archive_path`` the given archive is first copied, partitioned by wave,
-    to a fresh folder under the checkpoint folder; re-running the same wave against
-    that copy replaces the wave and leaves the same archive.
+    Without ``archive_path`` the given archive is first copied to a fresh folder under
+    the checkpoint folder.  Re-running the same wave against that copy replaces the
+    wave and leaves the same archive; the versions before stay readable.
     """
     if archive_path is None:
         archive_path = staging_path(spark, "score_archive")
-        write_by_wave(score_archive(spark, root), archive_path)
+        replace_parts(score_archive(spark, root), archive_path)
     batch = score_wave(spark, root, crt, roll=False)
     batch = batch.withColumn("year", F.col("year").cast("int"))
     out = arc.replace_wave(archive_path, batch, SCORE_ARCHIVE_SCHEMA)

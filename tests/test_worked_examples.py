@@ -18,9 +18,12 @@ from wavecast.operators.constructs import Construct, construct_ratings, finalise
 from wavecast.operators.ids import position_within
 from wavecast.operators.archive import archive_checks
 from wavecast.operators.imputation import Answers, Fit, clamp, em_impute
+from wavecast.operators.filters import require_keys
 from wavecast.operators.scoring import pulse_band, standard_score, touchpoints
 from wavecast.operators.stacking import stack_slots
 from wavecast.operators.weighting import cap_weights, ipf_cells
+from wavecast.plans.imputation import hidden_errors, hide_answers
+from wavecast.plans.publish import one_row_per_rating
 from wavecast.sources.deliveries import delivery_counts, first_deliveries
 from wavecast.spec import MAIN_PAIRING
 
@@ -309,3 +312,37 @@ def test_position_within_matches_row_number(spark):
         ordered = sorted((k, i) for gg, k, i in rows if gg == g)
         expect.update({i: pos for pos, (_, i) in enumerate(ordered)})
     assert got == expect
+
+
+def test_a_rating_with_a_fraction_is_a_number(spark):
+    rows = spark.createDataFrame([(" 101.5 ", 1, 1, 1), ("99999999999", 2, 1, 1), ("", 3, 1, 1), ("x1", 4, 1, 1), ("7", None, 1, 1)],
+                                 "rating string, coderesp long, country int, company int")
+    assert sorted(r.coderesp for r in require_keys(rows).collect()) == [1, 2]
+
+
+def test_long_numbers_that_differ_in_the_last_digit_drift(spark):
+    tagged = spark.createDataFrame([("previous", "12345678901234567"), ("current", "12345678901234568"), ("previous", "5.0"), ("current", "+5")], "_wave string, q string")
+    cells = drift.distinct_cells(tagged, ["q"])
+    presence = spark.createDataFrame([("q", True, True)], "column_name string, in_current boolean, in_previous boolean")
+    assert sorted((r.value, r.change) for r in drift.value_drift(cells, presence).collect()) == [
+        ("12345678901234567", "missing"), ("12345678901234568", "new")]
+
+
+def test_the_labelled_export_keeps_ratings_that_share_a_global_id(spark):
+    rows = [("a", 1, 7, 2, 0, 3.0), ("a", 1, 7, 1, 1, 3.0), ("b", 1, 7, 3, 1, 4.0), ("b", 2, 8, 2, 0, 5.0)]
+    df = spark.createDataFrame(rows, "response_id string, ratingorder int, global_id long, stakeholder_id int, `modeling_sample_$` int, pulse double")
+    out = one_row_per_rating(df, ["global_id", "pulse", "stakeholder_id", "modeling_sample_$"])
+    assert sorted(map(tuple, out.collect())) == [(7, 3.0, 1, 1), (7, 4.0, 3, 1), (8, 5.0, 2, 0)]
+
+
+def test_imputation_accuracy_of_a_mean_nobody_can_beat(spark):
+    """Without other answers to go by, imputing is filling in the mean of the answers still seen."""
+    answers = [2.0, 4.0, 6.0, 1.0, 5.0, None]
+    rows = spark.createDataFrame([(f"r{i}", 1, 96, 1, i, a, None) for i, a in enumerate(answers)],
+                                 "response_id string, ratingorder int, crt int, rating int, coderesp long, a double, b double")
+    batteries = {"t": ["a"], "u": ["b"]}
+    hidden = hide_answers(rows, batteries)
+    found = hidden_errors(em_impute(hidden, batteries, key=("response_id", "ratingorder", "run"), by=("crt", "rating", "run")), batteries).collect()
+    errors = [(sum(x for x in answers[:5] if x != a) / 4 - a) ** 2 for a in answers[:5]]
+    assert [(r.battery, r.answers, r.predicted) for r in found] == [("t", 5, 5)]
+    assert found[0].rmse == found[0].mean_rmse == pytest.approx((sum(errors) / 5) ** 0.5, abs=1e-6)

@@ -180,10 +180,10 @@ def modeling_sample(rows: DataFrame, seed: int = MODELING_SAMPLE_SEED, size: int
     return out.withColumn("modeling_sample", F.when(flag, 1).otherwise(0)).drop("_h", "_threshold")
 
 
-def preferred_audience_row(rows: DataFrame) -> DataFrame:
-    """One row per global id: audience 1 if present, else the lowest audience; flag carried."""
+def preferred_audience_row(rows: DataFrame, key: tuple[str, ...] = ("global_id",)) -> DataFrame:
+    """One row per ``key``: audience 1 if present, else the lowest audience; flag carried."""
     best = F.min(F.struct((F.col("stakeholder_id") != DEFAULT_AUDIENCE).alias("_other"),
                           F.col("stakeholder_id"), F.col("modeling_sample")))
-    return rows.groupBy("global_id").agg(best.alias("_b")).select(
-        "global_id", F.col("_b.stakeholder_id").alias("stakeholder_id"),
+    return rows.groupBy(*key).agg(best.alias("_b")).select(
+        *key, F.col("_b.stakeholder_id").alias("stakeholder_id"),
         F.col("_b.modeling_sample").alias("modeling_sample"))

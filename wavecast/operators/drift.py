@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavecast.functions.sqltext import NUMBER_PATTERN_SQL, canonical_text, ident, select_sql, text, value_class
+from wavecast.functions.sqltext import NUMBER_PATTERN_SQL, canonical_text, exact_number, ident, select_sql, text, value_class
 from wavecast.session import cut_lineage
 
 WAVES = ("previous", "current")
@@ -192,14 +192,6 @@ def duplicate_deliveries(records: DataFrame, folder: tuple[str, ...] = ("deliver
     )
 
 
-def exact_number(x: str) -> str:
-    """Text of a plain decimal number without sign, zeros or fraction that it does not need; any length, other text unchanged."""
-    plain = f"regexp_replace({x}, '^[+]|^(-?)0+(?=[0-9])', '$1')"
-    plain = f"regexp_replace({plain}, '^(-?)0+(?=[0-9])', '$1')"
-    short = f"regexp_replace(regexp_replace({plain}, '([.][0-9]*[1-9])0+$', '$1'), '[.]0+$', '')"
-    return f"CASE WHEN {x} RLIKE {NUMBER_PATTERN_SQL} THEN CASE WHEN {short} = '-0' THEN '0' ELSE {short} END ELSE {x} END"
-
-
 def raw_delivery_qa(records: DataFrame, declared: DataFrame, identifiers: tuple[str, ...] = ("resp_token",)) -> DataFrame:
     """Each delivery against that of the month before, field by field, with fields no schema declares.
 

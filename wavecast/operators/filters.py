@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavecast.functions.sqltext import parse_int as parse_int_sql
-from wavecast.functions.values import col_of, parse_int
+from wavecast.functions.values import col_of, parse_int, parse_number
 from wavecast.spec import DONT_KNOW, PULSE_ITEMS
 
 
@@ -27,9 +27,13 @@ def recode_status_sql(respstatus: str) -> str:
 
 
 def require_keys(rows: DataFrame) -> DataFrame:
-    """Keep rows with a usable rating, country, respondent code and global company."""
+    """Keep rows with a usable rating, country, respondent code and global company.
+
+    A rating still as delivered text is usable if it is a number, whole or not.
+    """
+    rating = parse_number("rating") if dict(rows.dtypes)["rating"] == "string" else F.col("rating")
     return rows.where(
-        F.col("rating").isNotNull()
+        rating.isNotNull()
         & F.col("country").isNotNull()
         & F.col("coderesp").isNotNull()
         & F.col("company").isNotNull()

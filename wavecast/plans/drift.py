@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavecast.operators import drift
-from wavecast.session import staging_path
+from wavecast.session import cut_lineage, staging_path
 from wavecast.sources.deliveries import delivery_month, previous_month
 from wavecast.sources.tables import wave_responses
 
@@ -60,12 +60,12 @@ def wave_qa_report(spark: SparkSession, root: str, year: int = QA_FOLDER[0], mon
                    out_path: str | None = None) -> DataFrame:
     """Column, value and type drift and missing rates as one report, written and read back.
 
-    The cell aggregate is computed once and feeds both value and type drift.
+    The distinct cells are saved once and feed both value and type drift.
     """
     tagged, columns = _waves(spark, root, year, month)
     counts = drift.non_null_counts(tagged, columns)
     presence = drift.present_columns(counts)
-    cells = drift.distinct_cells(tagged, columns)
+    cells = cut_lineage(drift.distinct_cells(tagged, columns))
     none = F.lit(None)
     cols = drift.column_drift(presence).select(
         F.when(F.col("change") == "new", "new_column").otherwise("missing_column").alias("check"),

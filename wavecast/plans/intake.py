@@ -120,7 +120,7 @@ def rated_familiarity(spark: SparkSession, root: str) -> DataFrame:
 
 def require_keys(spark: SparkSession, root: str) -> DataFrame:
     """Stacked main-feed rows with a usable rating, country, respondent code and company."""
-    return flt.require_keys(inputs.typed_main_rows(spark, root)).select(*KEY_MAIN)
+    return flt.require_keys(inputs.main_stacked(spark, root)).select(*KEY_MAIN)
 
 
 def filter_familiar(spark: SparkSession, root: str) -> DataFrame:

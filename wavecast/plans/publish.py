@@ -29,6 +29,7 @@ from wavecast.sources.deliveries import write_by_wave
 from wavecast.sources.tables import score_archive, wave_responses
 from wavecast.spec import MODELING_SAMPLE_SEED
 
+RATING_KEY = ("response_id", "ratingorder")
 DRIVER_INTEGERS = ("gics", "industry_id", "industry_project", "modeling_sample_$", "stakeholder_id", "rating")
 
 
@@ -114,6 +115,17 @@ def publish_imputation_file(spark: SparkSession, root: str, crt: int = DEFAULT_W
     return _write(spark, table, f"imputation_file_{crt}", out_path)
 
 
+def one_row_per_rating(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The driver extract's ``columns`` once per rating, with the audience and sample flag of its preferred audience row.
+
+    A rating is known by its response and slot: global ids can repeat in waves of over a million rows.
+    """
+    own = ("stakeholder_id", "modeling_sample")
+    best = aud.preferred_audience_row(rows.withColumnRenamed("modeling_sample_$", "modeling_sample"), RATING_KEY)
+    once = rows.drop(*own, "modeling_sample_$").dropDuplicates(list(RATING_KEY)).join(best, list(RATING_KEY))
+    return conform_schema(once, [*(c for c in columns if c not in (*own, "modeling_sample_$")), *own], "null")
+
+
 def export_labelled_ratings(spark: SparkSession, root: str, crt: int = DEFAULT_WAVE,
                             out_path: str | None = None, seed: int = MODELING_SAMPLE_SEED) -> DataFrame:
     """One row per rating with its modelling-sample flag, exported twice.
@@ -123,12 +135,7 @@ def export_labelled_ratings(spark: SparkSession, root: str, crt: int = DEFAULT_W
     as column metadata.  Returns the Parquet export read back.
     """
     path = out_path or staging_path(spark, f"labelled_{crt}")
-    rows = driver_rows(spark, root, crt, seed)
-    best = aud.preferred_audience_row(rows.withColumnRenamed("modeling_sample_$", "modeling_sample"))
-    columns = contract_columns(inputs.output_columns(spark, root), "driver_file")
-    base = conform_schema(rows.drop("stakeholder_id", "modeling_sample_$"),
-                          [c for c in columns if c not in ("stakeholder_id", "modeling_sample_$")], "null")
-    one = base.dropDuplicates(["global_id"]).join(best, "global_id")
+    one = one_row_per_rating(driver_rows(spark, root, crt, seed), contract_columns(inputs.output_columns(spark, root), "driver_file"))
     one.write.mode("overwrite").option("header", True).option("sep", "\t").option(
         "compression", "gzip").csv(f"{path}/delimited")
     labelled = labelled_columns(one, merge_dictionaries(inputs.variable_dictionary(spark, root)))

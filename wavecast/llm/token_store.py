@@ -38,6 +38,8 @@ from wavecast.session import staging_path
 END_ID = 1
 FRAME_BYTES = 1 << 20   # ids per frame before compression
 FILE_BYTES = 32 << 20   # compressed frames per file
+READ_TASKS = 10_000
+CACHED_WORDS = 200_000  # per worker; about 40 MB
 MAGIC = b"TOKSTOR1"
 FOOTER = struct.Struct("<QIII8s")  # place of the seek table, frames, documents, CRC-32 of the table
 FRAMES = np.dtype([("place", "<u8"), ("size", "<u4"), ("crc32", "<u4")])
@@ -46,10 +48,10 @@ MANIFEST = "part int, number int, file string, n_docs long, n_ids long"
 
 
 class StoreFile:
-    """One file being filled with documents."""
+    """One file being written; it holds a frame of documents at a time, and the seek table."""
 
-    def __init__(self):
-        self.body, self.size, self.frames, self.docs = [], 0, [], []
+    def __init__(self, out):
+        self.out, self.size, self.frames, self.docs = out, 0, [], []
         self.open, self.open_bytes, self.n_ids = [], 0, 0
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
@@ -64,15 +66,16 @@ class StoreFile:
         if self.open:
             frame = zstandard.ZstdCompressor(level=3, write_checksum=True).compress(b"".join(self.open))
             self.frames.append((self.size, len(frame), zlib.crc32(frame)))
-            self.body.append(frame)
+            self.out.write(frame)
             self.size += len(frame)
             self.open, self.open_bytes = [], 0
 
-    def content(self) -> bytes:
+    def close(self) -> None:
         self.close_frame()
         seek = np.array(self.frames, FRAMES).tobytes() + np.array(self.docs, DOCUMENTS).tobytes()
-        footer = FOOTER.pack(self.size, len(self.frames), len(self.docs), zlib.crc32(seek), MAGIC)
-        return b"".join([*self.body, seek, footer])
+        self.out.write(seek)
+        self.out.write(FOOTER.pack(self.size, len(self.frames), len(self.docs), zlib.crc32(seek), MAGIC))
+        self.out.close()
 
 
 def _seek_table(seek: bytes, footer: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -89,62 +92,68 @@ def _frame(data: bytes, crc: int) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data)
 
 
+def _opened(fh, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The frames and documents of an open file, from its end."""
+    size = fh.size()
+    footer = fh.read_at(FOOTER.size, size - FOOTER.size)
+    place, *_, magic = FOOTER.unpack(footer)
+    if magic != MAGIC:
+        raise ValueError(f"{path} is no token file")
+    return _seek_table(fh.read_at(size - FOOTER.size - place, place), footer)
+
+
 def read_documents(path: str, wanted: Iterable[int]) -> dict[int, np.ndarray]:
     """Ids of single documents of one file; only the frames that hold them are read."""
     store, inner = filesystem(path)
     with store.open_input_file(inner) as fh:
-        size = fh.size()
-        footer = fh.read_at(FOOTER.size, size - FOOTER.size)
-        place, *_, magic = FOOTER.unpack(footer)
-        if magic != MAGIC:
-            raise ValueError(f"{path} is no token file")
-        frames, docs = _seek_table(fh.read_at(size - FOOTER.size - place, place), footer)
+        frames, docs = _opened(fh, path)
         docs = docs[np.isin(docs["doc_id"], list(wanted)) & (docs["has_id"] == 1)]
         opened = {f: _frame(fh.read_at(int(frames[f]["size"]), int(frames[f]["place"])), frames[f]["crc32"])
                   for f in np.unique(docs["frame"])}
     return {int(d["doc_id"]): np.frombuffer(opened[d["frame"]], "<u4", d["n_ids"], int(d["first"]) * 4) for d in docs}
 
 
-def file_documents(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    """All documents of one file, frame by frame; ``start`` counts from the file's first id."""
-    footer = content[-FOOTER.size:]
-    frames, docs = _seek_table(content[FOOTER.unpack(footer)[0]:-FOOTER.size], footer)
-    starts = np.cumsum(docs["n_ids"], dtype=np.int64) - docs["n_ids"]
-    for number, frame in enumerate(frames):
-        ids = _frame(content[int(frame["place"]):int(frame["place"]) + int(frame["size"])], frame["crc32"])
-        here = docs["frame"] == number
-        yield pa.RecordBatch.from_arrays([
-            pa.array([path.rsplit("/", 1)[-1]] * int(here.sum())),
-            pa.array(docs["doc_id"][here], mask=docs["has_id"][here] == 0),
-            pa.array(starts[here]),
-            pa.array([ids[4 * int(d["first"]):4 * (int(d["first"]) + int(d["n_ids"]))] for d in docs[here]], pa.binary()),
-        ], names=["file", "doc_id", "start", "ids"])
+def file_documents(path: str, before: int) -> Iterator[pa.RecordBatch]:
+    """All documents of one file, a frame at a time; ``start`` counts on from ``before``."""
+    store, inner = filesystem(path)
+    with store.open_input_file(inner) as fh:
+        frames, docs = _opened(fh, path)
+        starts = before + np.cumsum(docs["n_ids"], dtype=np.int64) - docs["n_ids"]
+        edges = np.searchsorted(docs["frame"], np.arange(len(frames) + 1))
+        for frame, a, b in zip(frames, edges, edges[1:]):
+            ids = _frame(fh.read_at(int(frame["size"]), int(frame["place"])), frame["crc32"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(docs["doc_id"][a:b], mask=docs["has_id"][a:b] == 0),
+                pa.array(starts[a:b]),
+                pa.array([ids[4 * int(d["first"]):4 * (int(d["first"]) + int(d["n_ids"]))] for d in docs[a:b]], pa.binary()),
+            ], names=["doc_id", "start", "ids"])
 
 
 def write_store(encoded: DataFrame, folder: str) -> None:
     """Write ``doc_id`` and ``ids`` into token files under ``folder``, in the order of partitions and rows."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, inner = filesystem(folder)
-        part, number, current = TaskContext.get().partitionId(), 0, StoreFile()
+        store.create_dir(f"{inner}/files", recursive=True)
+        part, number, name, current = TaskContext.get().partitionId(), 0, "", None
 
-        def put() -> pa.RecordBatch:
-            name = f"{uuid.uuid4().hex}.tokens"
-            with store.open_output_stream(f"{inner}/files/{name}") as out:
-                out.write(current.content())
+        def done() -> pa.RecordBatch:
+            current.close()
             return pa.RecordBatch.from_pylist(
                 [{"part": part, "number": number, "file": name, "n_docs": len(current.docs), "n_ids": current.n_ids}],
                 pa.schema([("part", pa.int32()), ("number", pa.int32()), ("file", pa.string()),
                            ("n_docs", pa.int64()), ("n_ids", pa.int64())]))
 
-        store.create_dir(f"{inner}/files", recursive=True)
         for batch in slices(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if current is None:
+                    name = f"{uuid.uuid4().hex}.tokens"
+                    current = StoreFile(store.open_output_stream(f"{inner}/files/{name}"))
                 current.add(doc_id, ids or b"")
                 if current.size >= FILE_BYTES:
-                    yield put()
-                    number, current = number + 1, StoreFile()
-        if current.docs:
-            yield put()
+                    yield done()
+                    number, current = number + 1, None
+        if current:
+            yield done()
 
     encoded.select("doc_id", "ids").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
@@ -159,12 +168,13 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     starts = manifest.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            yield from file_documents(batch.column(0)[0].as_py(), batch.column(1)[0].as_py())
+        for batch in batches:
+            for name, start in zip(*(c.to_pylist() for c in batch.columns)):
+                yield from file_documents(f"{folder}/files/{name}", start)
 
-    files = spark.read.format("binaryFile").load(f"{folder}/files").select("path", "content")
-    return (files.mapInArrow(read, "file string, doc_id long, start long, ids binary")
-            .join(starts, "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids"))
+    # A task per file, up to so many that more would not help.
+    tasks = min(manifest.count(), READ_TASKS)
+    return starts.repartition(tasks).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 class WordIds:
@@ -176,8 +186,8 @@ class WordIds:
         self.library = Tokenizer.from_file(vocabulary)
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.piece = Memo(lambda piece: np.array([t.id for t in self.library.model.tokenize(piece)], "<u4").tobytes())
-        self.word = Memo(self._word)
+        self.piece = Memo(lambda piece: np.array([t.id for t in self.library.model.tokenize(piece)], "<u4").tobytes(), CACHED_WORDS)
+        self.word = Memo(self._word, CACHED_WORDS)
 
     def _word(self, word: str) -> bytes:
         if word.isascii() and word.isprintable() and not any(s in word for s in self.special):

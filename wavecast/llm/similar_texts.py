@@ -2,11 +2,12 @@
 
 Two sets that reach a Jaccard similarity must share a shingle within a short
 prefix of each, whatever the order of shingles, as long as all sets use the same.
-Rare shingles come first here, so few documents share one.
 
 1. Equal sets are one set from the start.
-2. A set with more shingles of its own than its prefix is long links with nothing.
-   Counting these, range by range of the shingles' hashes, settles most sets.
+2. Shingles that a sample of the documents repeats come last, the others in the order of
+   their hashes.  In prefixes of twice the length, sets that link share many shingles.
+   Sets that share fewer with others link with nothing, which settles most of them.
+   Among the rest, rare shingles come first.
 3. Others that share a prefix shingle are joined to the smallest of them, which
    gives groups of candidates without listing pairs.
 4. Each group's sets meet in tasks of bounded size.  There, sets with the same
@@ -35,7 +36,9 @@ from wavecast.llm.components import components
 
 WORDS = 4                 # per shingle
 PERCENT = 85              # of the union that the intersection must reach
-RANGE_SHINGLES = 4_000_000  # per range of hashes; one task sees a range
+RANGE_SHINGLES = 2_000_000  # of prefixes per range of hashes; one task sees a range
+SAMPLE = 20_000           # documents that tell which shingles are frequent; this changes the work, never the result
+MARK_BITS = 26            # of the hashes marked as frequent: 8 MB
 TILE_SHINGLES = 1_000_000  # per block of a candidate group; a task sees two blocks
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
@@ -75,62 +78,83 @@ def describe(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def packed_shingles(documents: DataFrame, words: int, bits: int) -> DataFrame:
-    """All shingles in compact rows, dealt into ``2 ** bits`` ranges of their hashes.
+def frequent_marks(sample: DataFrame, words: int) -> np.ndarray:
+    """A bit for each value of the first bits of a shingle's hash, set if texts of the sample share such a shingle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = {s.tobytes(): s for s in (shingles(t, words) for t in batch.column(0).to_pylist())}
+            short = np.sort(np.concatenate(list(sets.values())) >> np.uint64(64 - MARK_BITS)).astype(np.uint32)
+            edges = np.searchsorted(short, np.arange(17) << (MARK_BITS - 4))
+            yield pa.RecordBatch.from_arrays([pa.array(range(16)), pa.array([short[i:j].tobytes() for i, j in zip(edges, edges[1:])])], names=["part", "short"])
+
+    def mark(pdf: pd.DataFrame) -> pd.DataFrame:
+        short = np.concatenate([np.frombuffer(b, np.uint32) for b in pdf["short"]]) & np.uint32((1 << (MARK_BITS - 4)) - 1)
+        return pd.DataFrame({"part": pdf["part"][:1], "marks": [np.packbits(np.bincount(short, minlength=1 << (MARK_BITS - 4)) > 1).tobytes()]})
+
+    found = {r.part: r.marks for r in sample.select("text").mapInArrow(run, "part long, short binary").groupBy("part").applyInPandas(mark, "part long, marks binary").collect()}
+    return np.frombuffer(b"".join(found.get(part, bytes(1 << (MARK_BITS - 7))) for part in range(16)), np.uint8)
+
+
+def prefix_of(hashes: np.ndarray, marks: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, in twice the length of its prefix: those without a mark by hash, then those with one.
+
+    Two sets that link have their first common shingles in both prefixes, as many as the
+    shorter set's prefix is long.
+    """
+    short = hashes >> np.uint64(64 - MARK_BITS)
+    marked = (marks[short >> np.uint64(3)] >> (7 - (short & np.uint64(7))).astype(np.uint8)) & 1 == 1
+    length = 2 * prefix_length(len(hashes), percent) - 1
+    rare = hashes[~marked][:length]
+    return np.concatenate([rare, hashes[marked][:length - len(rare)]])
+
+
+def packed_prefixes(documents: DataFrame, words: int, percent: int, marks: np.ndarray, bits: int) -> DataFrame:
+    """The prefixes of all sets in compact rows, dealt into ``2 ** bits`` ranges of their hashes.
 
     A row holds the next 32 bits of its shingles, ordered by the set they belong to,
-    and how many belong to each of ``ids``.  Shingles of several sets in a batch come
-    first, once each, whatever their number.
+    and how many belong to each of ``ids``.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(marks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2048):
-            sets = {set_id(s): s for s in (shingles(t, words) for t in batch.column(1).to_pylist()) if len(s)}
+            sets = {set_id(s): prefix_of(s, shared.value, percent) for s in (shingles(t, words) for t in batch.column(1).to_pylist()) if len(s)}
             if not sets:
                 continue
             ids = np.array(list(sets))
-            owner = np.repeat(np.arange(1, len(ids) + 1), [len(s) for s in sets.values()])
-            found, at, counts = np.unique(np.concatenate(list(sets.values())), return_index=True, return_counts=True)
-            owner = np.where(counts > 1, 0, owner[at])
+            owner = np.repeat(np.arange(len(ids)), [len(s) for s in sets.values()])
+            found = np.concatenate(list(sets.values()))
             part = (found >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(found), np.int64)
-            order = np.lexsort((owner, part))
+            order = np.argsort(part, kind="stable")
             short = (found >> np.uint64(32 - bits)).astype(np.uint32)[order]
             ends = np.searchsorted(part[order], np.arange((1 << bits) + 1))
             rows = []
             for number, (start, end) in enumerate(zip(ends, ends[1:])):
                 if end > start:
                     here, n = np.unique(owner[order[start:end]], return_counts=True)
-                    shared = int(n[0]) if here[0] == 0 else 0
-                    n, here = (n[1:], here[1:]) if shared else (n, here)
-                    rows.append((number, shared, short[start:end].tobytes(), n.astype(np.uint32).tobytes(), ids[here - 1].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "shared", "shingles", "counts", "ids"])
+                    rows.append((number, short[start:end].tobytes(), n.astype(np.uint32).tobytes(), ids[here].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "shingles", "counts", "ids"])
 
-    return documents.mapInArrow(run, "part long, shared long, shingles binary, counts binary, ids binary")
+    return documents.mapInArrow(run, "part long, shingles binary, counts binary, ids binary")
 
 
-def count_alone(packed: DataFrame) -> DataFrame:
-    """``set_id`` and ``alone``: how many of its shingles surely occur in no other set.
+def shared_shingles(packed: DataFrame) -> DataFrame:
+    """``set_id`` and ``shared``: how many shingles of its prefix are in that of another set.
 
     Hashes cut to fewer bits can make a shingle look shared, never the reverse.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ids, place = np.unique(np.concatenate([np.frombuffer(i, np.int64) for i in pdf["ids"]]), return_inverse=True)
         counts = np.concatenate([np.frombuffer(c, np.uint32) for c in pdf["counts"]])
-        rows = [np.frombuffer(s, np.uint32) for s in pdf["shingles"]]
-        shared = np.unique(np.concatenate([r[:n] for r, n in zip(rows, pdf["shared"])]))
-        short = np.concatenate([r[n:] for r, n in zip(rows, pdf["shared"])])
+        short = np.concatenate([np.frombuffer(s, np.uint32) for s in pdf["shingles"]])
         # Equal sets from different tasks give equal keys, which count once.
         keys = np.unique((short.astype(np.uint64) << np.uint64(32)) | np.repeat(place, counts).astype(np.uint64))
-        short = (keys >> np.uint64(32)).astype(np.uint32)
-        alone = np.ones(len(keys), bool)
-        same = short[1:] == short[:-1]
-        alone[1:][same] = False
-        alone[:-1][same] = False
-        alone &= ~np.isin(short, shared)
-        n = np.bincount((keys[alone] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(ids))
-        return pd.DataFrame({"set_id": ids, "alone": n})[n > 0]
+        same = np.diff(keys >> np.uint64(32)) == 0
+        shared = np.append(same, False) | np.append(False, same)
+        n = np.bincount((keys[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(ids))
+        return pd.DataFrame({"set_id": ids, "shared": n})[n > 0]
 
-    return (packed.groupBy("part").applyInPandas(run, "set_id long, alone long")
-            .groupBy("set_id").agg(F.sum("alone").alias("alone")))
+    return packed.groupBy("part").applyInPandas(run, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared"))
 
 
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -242,11 +266,12 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     described = saved(describe(rows, words), "shingle-sets")
     firsts = saved(described.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first"), F.max("n_shingles").alias("n")), "first-documents")
-    total = firsts.agg(F.sum("n")).first()[0] or 0
-    alone = count_alone(packed_shingles(rows, words, max(0, math.ceil(math.log2(max(total, 1) / RANGE_SHINGLES)))))
-    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    open_ = saved(firsts.where("first IS NOT NULL").join(alone, "set_id", "left")
-                  .where(F.coalesce("alone", F.lit(0)) < prefix).select(F.col("first").alias("doc_id"), "set_id", "n"), "open-sets")
+    total, n = firsts.agg(F.sum(F.col("n") * (100 - percent) / 50 + 1), F.count("n")).first()
+    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 + n // SAMPLE)) == 0)
+    packed = packed_prefixes(rows, words, percent, frequent_marks(sample, words), max(0, math.ceil(math.log2(max(total or 0, 1) / RANGE_SHINGLES))))
+    smallest = F.ceil(F.col("n") * percent / 100)  # set to link with
+    open_ = saved(firsts.where("first IS NOT NULL").join(shared_shingles(packed), "set_id")
+                  .where(F.col("shared") > smallest - F.ceil(smallest * percent / 100)).select(F.col("first").alias("doc_id"), "set_id", "n"), "open-sets")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

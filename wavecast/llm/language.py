@@ -23,7 +23,7 @@ from wavecast.llm.common import saved, slices, table
 BUCKETS = 4096            # trigram hashes
 CENTROIDS = 4             # per language
 LEARN_FROM = 1000         # labelled texts per language, at most
-REJECT_BELOW = 0.2        # share of the lowest usual similarity
+REJECT_BELOW = 0.9        # share of the similarity that 99 in 100 labelled texts reach
 USUAL_TRIGRAMS = 500      # different trigrams from which length no longer limits the similarity
 UNKNOWN = "und"
 _LETTERS = np.zeros(256, bool)  # bytes of letters: ASCII and every byte of longer characters
@@ -52,6 +52,11 @@ def unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def reachable(counts: np.ndarray) -> np.ndarray:
+    """How similar to a centroid texts of few trigrams can be, as a share of what long texts reach."""
+    return np.sqrt(np.minimum((counts > 0).sum(1) / USUAL_TRIGRAMS, 1))
+
+
 def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     """Centroids of length one by spherical k-means; the first is the mean's nearest row, others the furthest."""
     centres = rows[[int(np.argmax(rows @ rows.sum(0)))]]
@@ -81,7 +86,7 @@ class Model:
         like = unit(counts, self.idf) @ self.centroids.T
         best = like.argmax(1)
         score = like[np.arange(len(texts)), best].clip(0, 1)
-        far = score < self.floors[best] * np.sqrt(np.minimum((counts > 0).sum(1) / USUAL_TRIGRAMS, 1))
+        far = score < self.floors[best] * reachable(counts)
         return [(self.languages[b], float(s), bool(f)) if k else (UNKNOWN, 0.0, True)
                 for b, s, f, k in zip(best, score, far, known)]
 
@@ -119,9 +124,12 @@ def fit(labelled: DataFrame, per_language: int = LEARN_FROM, centroids: int = CE
     idf = np.log((1 + total) / (1 + np.sum([p["seen"] for p in parts], axis=0))).astype(np.float32) + 0.1
 
     def centres(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = unit(np.stack([trigrams(t) for t in pdf["text"]]), idf)
+        counts = np.stack([trigrams(t) for t in pdf["text"]])
+        rows = unit(counts, idf)
         found = cluster(rows, centroids)
-        floor = REJECT_BELOW * float(np.quantile((rows @ found.T).max(1), 0.01))
+        # One half of the texts shows how similar texts are that centroids were not made from.
+        other, half = (slice(1, None, 2), cluster(rows[::2], centroids)) if len(rows) > 1 else (slice(None), found)
+        floor = REJECT_BELOW * float(np.quantile((rows[other] @ half.T).max(1) / reachable(counts[other]), 0.01))
         return pd.DataFrame({"lang": pdf["lang"].iloc[0], "floor": floor, "centre": [c.tolist() for c in found]})
 
     rows = sample.groupBy("lang").applyInPandas(centres, "lang string, floor double, centre array<float>").collect()

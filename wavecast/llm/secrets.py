@@ -34,32 +34,31 @@ LEAST_HEX, LEAST_ONE_CASE, LEAST_MIXED = 2.9, 3.4, 3.64
 RUN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{20,}+"
 ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|redacted|x{4}|0123456789|abcdefgh"
            r"|^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}")
-_FIRST, _LAST = ord("+"), ord("z")
+_FIRST, _LAST, _NONE = ord("+"), ord("z"), ord("A")
 
 
 def best_window(word: Column, window: int = WINDOW) -> Column:
-    """Largest Shannon entropy, in bits, of ``window`` neighbouring characters (from + to z)."""
-    weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
+    """Largest Shannon entropy, in bits, of ``window`` neighbouring characters (from + to z).
 
-    def place(at: Column) -> Column:
-        return F.ascii(F.substring(word, at, F.lit(1))) - _FIRST
-
-    def entropy(s: Column) -> Column:
-        return F.lit(math.log2(window)) - s["weights"] / window
-
-    def step(s: Column, at: Column) -> Column:
-        new, old = place(at), F.when(at > window, place(at - window)).otherwise(F.lit(-1))
-        n_new = F.get(s["counts"], new)
-        n_old = F.coalesce(F.get(s["counts"], old), F.lit(0))
-        gain = F.get(weight, n_new + 1) - F.get(weight, n_new)
-        loss = F.when(n_old > 0, F.get(weight, n_old) - F.get(weight, n_old - 1)).otherwise(F.lit(0.0))
-        return F.struct(
-            F.transform(s["counts"], lambda c, i: c + (i == new).cast("int") - (i == old).cast("int")).alias("counts"),
-            F.when(new == old, s["weights"]).otherwise(s["weights"] + gain - loss).alias("weights"),
-            F.when(at > window, F.greatest(s["best"], entropy(s))).otherwise(s["best"]).alias("best"))
-
-    start = F.struct(F.array_repeat(F.lit(0), _LAST - _FIRST + 1).alias("counts"), F.lit(0.0).alias("weights"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, lambda s: F.greatest(s["best"], entropy(s)))
+    The string is read once.  Each character enters the window and leaves it again, and only its own count changes.
+    """
+    weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
+    codes = F.transform(F.split(word, ""), lambda c: F.ascii(c) - (_FIRST - 1))
+    leaving = F.concat(F.array_repeat(F.lit(0), window), F.transform(F.slice(codes, F.lit(1), F.greatest(F.size(codes) - window, F.lit(0))), lambda c: -c))
+    changes = F.flatten(F.zip_with(codes, leaving, lambda new, old: F.array(old, new)))
+
+    def step(s: Column, change: Column) -> Column:
+        place, by = F.abs(change), F.signum(change).cast("int")
+        n = F.ascii(F.substring(s["counts"], place, F.lit(1))) - _NONE
+        weights = s["weights"] + F.get(weight, n + by) - F.get(weight, n)
+        size = s["size"] + by
+        return F.when(change == 0, s).otherwise(F.struct(
+            F.overlay(s["counts"], F.char(n + by + _NONE), place, F.lit(1)).alias("counts"), weights.alias("weights"), size.alias("size"),
+            F.when(size == window, F.greatest(s["best"], F.lit(math.log2(window)) - weights / window)).otherwise(s["best"]).alias("best")))
+
+    # A count per character, written as a character itself, so that a step copies 80 bytes at most.
+    start = F.struct(F.lit(chr(_NONE) * (_LAST - _FIRST + 1)).alias("counts"), F.lit(0.0).alias("weights"), F.lit(0).alias("size"), F.lit(0.0).alias("best"))
+    return F.aggregate(changes, start, step, lambda s: s["best"])
 
 
 def looks_random(word: Column) -> Column:

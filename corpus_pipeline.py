@@ -22,8 +22,14 @@ COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is close to a language of the labelled ones; a missing ``lang`` is filled in."""
-    found = language.identify(docs, language.fit(docs))
+    """Documents whose text is close to a language of the labelled ones; a missing ``lang`` is filled in.
+
+    Without any labelled text there is no language to know, and all documents stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.select(*COLUMNS)
+    found = language.identify(docs, model)
     return found.where(~F.col("rejected")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

@@ -37,6 +37,7 @@ from wavecast.llm.components import components
 WORDS = 4                 # per shingle
 PERCENT = 85              # of the union that the intersection must reach
 RANGE_SHINGLES = 2_000_000  # of prefixes per range of hashes; one task sees a range
+BROADCAST_SETS = 1_000_000  # ids and sizes of so many sets take 24 MB
 SAMPLE = 20_000           # documents that tell which shingles are frequent; this changes the work, never the result
 MARK_BITS = 26            # of the hashes marked as frequent: 8 MB
 TILE_SHINGLES = 1_000_000  # per block of a candidate group; a task sees two blocks
@@ -280,7 +281,9 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
             kept = batch.select([0, 2, 3]).append_column("shingles", pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())))
             yield kept.filter(pa.array(right, pa.bool_()))
 
-    sets = saved(rows.join(open_, "doc_id").select("doc_id", "text", "set_id", "n")
+    # Few open sets go to the texts; for more, both are shuffled.
+    wanted = F.broadcast(open_) if open_.count() <= BROADCAST_SETS else open_
+    sets = saved(rows.join(wanted, "doc_id").select("doc_id", "text", "set_id", "n")
                  .mapInArrow(load, "doc_id long, set_id long, n long, shingles array<long>").dropDuplicates(["set_id"]), "open-shingles")
     groups = saved(candidate_groups(sets, percent), "candidate-groups")
     blocks = groups.join(sets.select("set_id", "n"), "set_id").groupBy("grp").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("blocks"))

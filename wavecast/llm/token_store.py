@@ -39,7 +39,7 @@ END_ID = 1
 FRAME_BYTES = 1 << 20   # ids per frame before compression
 FILE_BYTES = 32 << 20   # compressed frames per file
 READ_TASKS = 10_000
-CACHED_WORDS = 200_000  # per worker; about 40 MB
+CACHED_WORDS, CACHED_PIECES = 1_000_000, 500_000  # per worker; about 300 MB in all
 MAGIC = b"TOKSTOR1"
 FOOTER = struct.Struct("<QIII8s")  # place of the seek table, frames, documents, CRC-32 of the table
 FRAMES = np.dtype([("place", "<u8"), ("size", "<u4"), ("crc32", "<u4")])
@@ -186,7 +186,7 @@ class WordIds:
         self.library = Tokenizer.from_file(vocabulary)
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.piece = Memo(lambda piece: np.array([t.id for t in self.library.model.tokenize(piece)], "<u4").tobytes(), CACHED_WORDS)
+        self.piece = Memo(lambda piece: np.array([t.id for t in self.library.model.tokenize(piece)], "<u4").tobytes(), CACHED_PIECES)
         self.word = Memo(self._word, CACHED_WORDS)
 
     def _word(self, word: str) -> bytes:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from wavecast.llm.common import WHITE_SPACE, Memo, slices, table, tokenizer_file
 
+CACHED_PIECES = 500_000  # per worker, beside the cache of whole words
+
 # How texts are split before merging; published with the vocabulary.
 SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
@@ -84,7 +86,7 @@ class ByteBpe:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, fh)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT).findall
-        self.piece = Memo(lambda piece: np.array(merge(piece.encode(), self.ranks), "<u4").tobytes())
+        self.piece = Memo(lambda piece: np.array(merge(piece.encode(), self.ranks), "<u4").tobytes(), CACHED_PIECES)
         self.part = Memo(lambda part: b"".join(map(self.piece.__getitem__, self.split(part))))
 
     def encode(self, text: str) -> bytes:

@@ -39,7 +39,7 @@ END_ID = 1
 FRAME_BYTES = 1 << 20   # ids per frame before compression
 FILE_BYTES = 32 << 20   # compressed frames per file
 READ_TASKS = 10_000
-CACHED_WORDS, CACHED_PIECES = 1_000_000, 500_000  # per worker; about 300 MB in all
+CACHED_WORDS, CACHED_PIECES = 500_000, 250_000  # per worker; about 150 MB in all
 MAGIC = b"TOKSTOR1"
 FOOTER = struct.Struct("<QIII8s")  # place of the seek table, frames, documents, CRC-32 of the table
 FRAMES = np.dtype([("place", "<u8"), ("size", "<u4"), ("crc32", "<u4")])

@@ -16,7 +16,7 @@ from wavecast.plans import inputs
 from wavecast.session import staging_path
 from wavecast.sources.deliveries import delivery_counts, delivery_month, first_deliveries, write_by_wave
 from wavecast.sources.tables import regional_responses, wave_responses
-from wavecast.spec import BATTERIES, battery_items, slot2_prefix
+from wavecast.spec import BATTERIES, slot2_prefix
 
 DEFAULT_FOLDER = (2022, 12)
 KEY_MAIN = ["resp_token", "ratingorder"]

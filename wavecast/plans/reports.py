@@ -111,15 +111,20 @@ def extend_archive(spark: SparkSession, root: str, path: str) -> DataFrame:
     return archive
 
 
-def reputation_history(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
-    """Monthly and three-wave pulse of each company over archived and delivered waves.
+def scored_history(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Rating scores of all archived and delivered waves.
 
     Without ``archive_path`` the given archive is first copied to a fresh shared folder.
     """
     if archive_path is None:
         archive_path = staging_path(spark, "score_history")
         replace_parts(score_archive(spark, root), archive_path)
-    archive = extend_archive(spark, root, archive_path)
+    return extend_archive(spark, root, archive_path)
+
+
+def reputation_history(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Monthly and three-wave pulse of each company over archived and delivered waves."""
+    archive = scored_history(spark, root, archive_path)
     return reports.pulse_history(archive, weighted_mean("pulse_g_reb", "weight_final")).select(
         "crt", "country", "company", "n", "pulse", "rolling_pulse", "rolling_change")
 

@@ -42,11 +42,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()
     query.awaitTermination()
@@ -55,9 +55,9 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 def rating_intake_batch(batch: DataFrame, batch_id: int, registry: str, table: str) -> None:
     """One micro-batch: its tokens with their folders, and its clean rating rows."""
     first = first_deliveries(batch)
-    _write_batch(first.select("resp_token", *FOLDER), registry, batch_id)
+    write_batch(first.select("resp_token", *FOLDER), registry, batch_id)
     rows = clean(main_rating_rows(stack_main(first)))
-    _write_batch(rows.select("response_id", "ratingorder", "crt", "rating", *FOLDER), table, batch_id)
+    write_batch(rows.select("response_id", "ratingorder", "crt", "rating", *FOLDER), table, batch_id)
 
 
 def intake_ratings(registry: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def stream_rating_intake(spark: SparkSession, root: str, out_path: str | None =
     """
     base = out_path or staging_path(spark, "rating_intake")
     registry, table = f"{base}/registry", f"{base}/ratings"
-    _run(
+    run_batches(
         delivery_stream(spark, f"{root.rstrip('/')}/wave_responses*.parquet", files_per_batch),
         lambda df, bid: rating_intake_batch(df, bid, registry, table),
         f"{base}/_checkpoint",
@@ -97,7 +97,7 @@ def monitor_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     late = (year * 12 + F.col("month")) < (F.col("delivery_year") * 12 + F.col("delivery_month"))
     per = batch.groupBy(*FOLDER, "resp_token").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late"))
-    _write_batch(per, path, batch_id)
+    write_batch(per, path, batch_id)
 
 
 def delivery_monitor(spark: SparkSession, root: str, out_path: str | None = None,
@@ -109,7 +109,7 @@ def delivery_monitor(spark: SparkSession, root: str, out_path: str | None = None
     """
     base = out_path or staging_path(spark, "delivery_monitor")
     state = f"{base}/folder_tokens"
-    _run(
+    run_batches(
         delivery_stream(spark, f"{root.rstrip('/')}/wave_responses*.parquet", files_per_batch),
         lambda df, bid: monitor_batch(df, bid, state),
         f"{base}/_checkpoint",

@@ -396,7 +396,96 @@ SELECT global_id, crt, country, company, pulse_g_reb, weight_final, {", ".join(_
 FROM score_archive WHERE crt IN (89, 90)
 """
 
+OPEN_ANSWER_WORDS_SQL = CLEAN_ROWS_CTE + f""",
+scored AS (
+    SELECT c.company, CASE c.ratingorder WHEN 1 THEN f.q206oe ELSE f.q207oe END AS answer,
+           {_score(_PULSE_MEAN.replace('q305_', 'c.q305_'))} AS pulse
+    FROM clean c JOIN country_codebook cb ON cb.year = c.year AND cb.country = c.country
+    JOIN first_delivery f ON f.resp_token = c.response_id
+    WHERE c.feed = 'main'
+),
+answers AS (
+    SELECT company, pulse <= 60 AS critic,
+           list_distinct(list_transform(regexp_extract_all(answer, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'), lambda w: lower(w))) AS words
+    FROM scored WHERE pulse <= 60 OR pulse > 70
+),
+sizes AS (
+    SELECT company, count(*) FILTER (critic) AS c, count(*) FILTER (NOT critic) AS s
+    FROM answers WHERE len(words) > 0 GROUP BY company
+),
+counts AS (
+    SELECT company, word, count(*) FILTER (critic) AS critics, count(*) FILTER (NOT critic) AS supporters
+    FROM (SELECT company, critic, unnest(words) AS word FROM answers) GROUP BY company, word
+)
+SELECT company, word, critics, supporters,
+       round(ln((critics + 0.5) / (c - critics + 0.5)) - ln((supporters + 0.5) / (s - supporters + 0.5)), 6) AS log_odds
+FROM counts JOIN sizes USING (company)
+"""
+
+_PLAIN = "regexp_replace(raw, '^\\s+|\\s+$', '', 'g')"
+
+UNDECLARED_ANSWERS_SQL = f"""
+WITH delivered AS (
+    SELECT 'main' AS feed, 'json' AS entries, delivery_year, delivery_month, lower(variable) AS variable, raw
+    FROM (UNPIVOT (SELECT delivery_year, delivery_month, CAST(COLUMNS(* EXCLUDE (delivery_year, delivery_month)) AS VARCHAR)
+                   FROM wave_responses) ON COLUMNS(* EXCLUDE (delivery_year, delivery_month)) INTO NAME variable VALUE raw)
+    UNION ALL
+    SELECT 'main', 'json', delivery_year, delivery_month, 's105fielded_' || e.rating, CAST(e.answer AS VARCHAR)
+    FROM (SELECT delivery_year, delivery_month, unnest(s105fielded) AS e FROM wave_responses)
+    UNION ALL
+    SELECT 'regional', 'spss', CAST(regexp_extract(file, '_(\\d{{4}})_(\\d{{2}})_', 1) AS INTEGER),
+           CAST(regexp_extract(file, '_(\\d{{4}})_(\\d{{2}})_', 2) AS INTEGER), lower(variable), raw
+    FROM (UNPIVOT (SELECT file_name AS file, CAST(COLUMNS(* EXCLUDE (file_name)) AS VARCHAR) FROM regional_responses)
+          ON COLUMNS(* EXCLUDE (file)) INTO NAME variable VALUE raw)
+),
+labelled AS (
+    SELECT feed AS entries, lower(variable) AS variable, list_transform(value_labels, lambda v: v.value) AS known, missing_ranges
+    FROM variable_dictionary WHERE len(value_labels) > 0
+),
+answers AS (
+    SELECT d.* EXCLUDE (raw), known, missing_ranges, {_PLAIN} AS answer,
+           CASE WHEN regexp_full_match({_PLAIN}, {NUM}) THEN CAST({_PLAIN} AS DOUBLE) END AS number
+    FROM delivered d JOIN labelled USING (entries, variable) WHERE {_PLAIN} <> ''
+),
+sized AS (
+    SELECT *, count(*) OVER (PARTITION BY feed, delivery_year, delivery_month, variable) AS answers FROM answers
+)
+SELECT feed, delivery_year, delivery_month, variable,
+       CASE WHEN number IS NULL THEN answer WHEN number = floor(number) THEN CAST(CAST(number AS BIGINT) AS VARCHAR)
+            ELSE CAST(number AS VARCHAR) END AS value,
+       count(*) AS n, count(*) / any_value(answers) AS share
+FROM sized
+WHERE number IS NULL OR NOT (list_contains(known, number)
+      OR len(list_filter(coalesce(missing_ranges, []), lambda r: number BETWEEN r.low AND r.high)) > 0)
+GROUP BY ALL
+"""
+
+_QUOTA_LEVELS = [("age", n, f"age4_{n}") for n in range(1, 6)] + [("gender", 1, "gender4_m"), ("gender", 2, "gender4_f")]
+
+QUOTA_PROGRESS_SQL = "WITH " + FIRST_DELIVERY_CTE + f""",
+complete AS (
+    SELECT (f.year - 2015) * 12 + f.month AS crt, f.country, {_num('f.age')} AS age, f.gender, cb.* EXCLUDE (year, country)
+    FROM first_delivery f JOIN country_codebook cb ON cb.year = f.year AND cb.country = f.country
+    WHERE {_num('f.respstatus')} = 3
+),
+levels AS (
+    {" UNION ALL ".join(
+        f"SELECT crt, country, '{m}' AS margin, {n} AS level, count(*) FILTER ({m} = {n}) AS completes, any_value({share}) AS target "
+        f"FROM complete GROUP BY crt, country" for m, n, share in _QUOTA_LEVELS)}
+),
+sized AS (
+    SELECT *, CAST(sum(completes) OVER (PARTITION BY crt, country, margin) AS BIGINT) AS total FROM levels
+)
+SELECT crt, country, margin, level, completes, total, CASE WHEN total > 0 THEN completes / total END AS share, target,
+       list_filter(range(0, 100 * total + 2), lambda k:
+           CASE WHEN total + k > 0 THEN (completes + k) / (total + k) ELSE 0 END >= target - 0.000001)[1] AS still_needed
+FROM sized
+"""
+
 SQL_BY_JOB = {
+    "open_answer_words": OPEN_ANSWER_WORDS_SQL,
+    "undeclared_answers": UNDECLARED_ANSWERS_SQL,
+    "quota_progress": QUOTA_PROGRESS_SQL,
     "recode_status": RECODE_STATUS_SQL,
     "respondent_code_regional": RESPONDENT_CODE_REGIONAL_SQL,
     "ingest_wave_deliveries": INGEST_WAVE_DELIVERIES_SQL,

@@ -9,6 +9,8 @@ too small for their weight are kept in full.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,34 +23,63 @@ ROUNDS = 20
 ROUNDS_A_STEP = 4   # between looks at the distance
 CLOSE = 0.001       # relative distance of any margin from its target at which raking stops
 NONE = "(none)"
+BYTES_A_TOKEN = 4
+WORD_GAP = r"[^\p{L}\p{M}]+"
+TOPICS = 16         # per language
+WIDEST = 0.1        # share of a language's documents that may hold a topic word
 
 
-def n_words(text: Column) -> Column:
-    """Words as a measure of tokens: one more than the spaces and line ends."""
-    plain = F.coalesce(text, F.lit(""))
-    return F.when(plain == "", 0).otherwise(F.char_length(plain) - F.char_length(F.translate(plain, " \n\t", "")) + 1).cast("long")
+def n_tokens(text: Column) -> Column:
+    """About how many tokens a text has: one per four bytes, which holds for scripts with and without spaces."""
+    return F.ceil(F.octet_length(F.coalesce(text, F.lit(""))) / BYTES_A_TOKEN).cast("long")
 
 
-def text_topic(text: Column) -> Column:
-    """What a text is about in the coarse sense of its form: terms of use, a table, a note, an article or a long read."""
-    n = F.char_length(text)
-    return (F.when(text.isNull() | (n == 0), NONE)
-            .when((n < 2000) & text.rlike(r"(?i)licen[sc]ed under|all rights reserved|copyright"), "terms")
-            .when((n - F.char_length(F.translate(text, "|\t", ""))) * 50 > n, "table")
-            .when(n < 600, "note").when(n < 6000, "article").otherwise("long read"))
+def words(text: Column) -> Column:
+    """The runs of letters of any script; an empty one can come first or last."""
+    return F.split(text, WORD_GAP)
 
 
-def with_cells(documents: DataFrame, language: str = "lang") -> DataFrame:
-    """The input's columns, after ``cell``: a struct of each document's margins and tokens.
+def topic_words(documents: DataFrame, most: int = TOPICS, widest: float = WIDEST) -> DataFrame:
+    """One row per ``language``: the ``topics``, each named by its word, commonest first.
 
-    A missing source or language is a value of its own.
+    ``documents`` have ``language`` and ``text`` in lower case.  A topic word is one of the ``most``
+    commonest words that at most the share ``widest`` of the language's documents hold,
+    so words that every text needs name no topic.  All documents are counted.
+    """
+    each = documents.where("text IS NOT NULL").select("language", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    counts = each.where("word != ''").groupBy("language", "word").agg(F.count(F.lit(1)).alias("n"))
+    sizes = documents.where("text IS NOT NULL").groupBy("language").agg(F.count(F.lit(1)).alias("documents"))
+    order = Window.partitionBy("language").orderBy(F.desc("n"), "word")
+    first = counts.join(sizes, "language").where(F.col("n") <= F.col("documents") * widest).withColumn("nth", F.row_number().over(order)).where(
+        F.col("nth") <= most)
+    return first.groupBy("language").agg(F.array_sort(F.collect_list(F.struct("nth", "word"))).getField("word").alias("topics"))
+
+
+def text_topic(text: Column, topics: Column) -> Column:
+    """The topic word that a text in lower case uses most, the commoner one of equals; a text without any has no topic."""
+    def uses(word: Column, nth: Column) -> Column:
+        start = F.concat(F.lit(" "), word)
+        times = (F.char_length(text) - F.char_length(F.replace(text, start, F.lit("")))) / F.char_length(start)
+        return F.struct(times.alias("times"), (-nth).alias("nth"), word.alias("word"))
+
+    return F.coalesce(F.array_max(F.transform(F.array_intersect(topics, words(text)), uses))["word"], F.lit(NONE))
+
+
+def with_cells(documents: DataFrame, language: str = "lang", seed: int = 7) -> DataFrame:
+    """Each document as ``_row``, a struct of the input's columns, with ``_cell``: its margins, tokens and random draw.
+
+    A missing source or language is a value of its own.  The draw is a hash of
+    ``seed``, the id and the text, so it repeats, and rows that are equal share it.
     """
     def label(column: str) -> Column:
         return F.coalesce(F.col(column).cast("string"), F.lit(NONE))
 
-    cell = F.struct(label("source").alias("source"), label(language).alias("language"),
-                    text_topic(F.col("text")).alias("topic"), n_words(F.col("text")).alias("tokens"))
-    return documents.select(cell.alias("_cell"), *documents.columns)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), label("source").alias("source"), label(language).alias("language"),
+                            F.lower("text").alias("text"), n_tokens(F.col("text")).alias("tokens"), draw.alias("draw"))
+    topics = saved(topic_words(rows), "mix-topics")
+    cell = F.struct("source", "language", text_topic(F.col("text"), F.col("topics")).alias("topic"), "tokens", "draw")
+    return rows.join(topics, "language", "left").select("_row", cell.alias("_cell"))
 
 
 def present_targets(sizes: DataFrame, margin: str, power: float = FLATTEN) -> DataFrame:
@@ -61,7 +92,7 @@ def rake(sizes: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     ``targets`` gives ``value`` and ``share`` for each margin.  Shares are scaled to
     the values present; values without a target, or cells without tokens, get weight 0.
-    Margins that contradict each other end after ROUNDS, with the last one met.
+    Margins that contradict each other end after ROUNDS with a warning and the last one met.
     """
     n = sizes.count()
     sizes = in_few_tasks(sizes, n)
@@ -89,6 +120,8 @@ def rake(sizes: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         if (weighted.agg(F.max("distance")).first()[0] or 0.0) < CLOSE:
             break
         weighted = weighted.drop("distance")
+    else:
+        warnings.warn(f"after {ROUNDS} rounds some token shares are still further than {CLOSE:.1%} from their targets", stacklevel=2)
     return weighted.select(*sizes.columns, "weight")
 
 
@@ -113,29 +146,34 @@ def scale(weights: DataFrame, kept: float) -> float:
         factor = better
 
 
+def sample(cells: DataFrame, targets: dict[str, DataFrame] | None = None, kept: float = KEPT) -> DataFrame:
+    """The columns of ``_row`` with ``_mix``, as ``mix`` gives them, from documents with their cells."""
+    sizes = saved(cells.groupBy(*[F.col(f"_cell.{m}").alias(m) for m in MARGINS]).agg(F.sum("_cell.tokens").alias("tokens")), "mix-cells")
+    weights = rake(sizes, targets or {m: present_targets(sizes, m) for m in MARGINS})
+    chances = saved(weights.select(
+        *[F.col(m).alias(f"_{m}") for m in MARGINS], F.col("weight").alias("_weight"),
+        F.least(F.lit(1.0), F.col("weight") * scale(weights, kept)).alias("_probability")), "mix-chances")
+    same = [F.col(f"_cell.{m}") == F.col(f"_{m}") for m in MARGINS]
+    return cells.join(chances, same).select("_row.*", F.struct(
+        *[f"_cell.{c}" for c in [*MARGINS, "tokens"]], F.col("_weight").alias("weight"), F.col("_probability").alias("probability"),
+        (F.col("_cell.draw") < F.col("_probability")).alias("taken"), (F.col("_probability") == 1).alias("whole")).alias("_mix"))
+
+
 def mix(documents: DataFrame, targets: dict[str, DataFrame] | None = None, language: str = "lang", seed: int = 7,
         kept: float = KEPT) -> DataFrame:
     """The input's columns with ``_mix``: a struct of each document's cell, weight, probability, and whether it is ``taken``.
 
     The sample holds about the share ``kept`` of all tokens.  ``whole`` marks cells
     with probability 1, which can fall short of their targets.
-    Without ``targets`` the present shares are flattened.  The draw is a hash of
-    ``seed``, the id and the text, so it repeats, and rows that are equal share it.
-    Every row gives one row.
+    Without ``targets`` the present shares are flattened.  Every row gives one row.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    each = with_cells(documents, language)
-    sizes = saved(each.groupBy(*[F.col(f"_cell.{m}").alias(m) for m in MARGINS]).agg(F.sum("_cell.tokens").alias("tokens")), "mix-cells")
-    weights = rake(sizes, targets or {m: present_targets(sizes, m) for m in MARGINS})
-    chances = saved(weights.select(
-        *[F.col(m).alias(f"_{m}") for m in MARGINS], F.col("weight").alias("_weight"),
-        F.least(F.lit(1.0), F.col("weight") * scale(weights, kept)).alias("_probability")), "mix-chances")
-    same = [F.col(f"_cell.{m}") == F.col(f"_{m}") for m in MARGINS]
-    return each.join(chances, same).select(*documents.columns, F.struct(
-        "_cell.*", F.col("_weight").alias("weight"), F.col("_probability").alias("probability"),
-        (draw < F.col("_probability")).alias("taken"), (F.col("_probability") == 1).alias("whole")).alias("_mix"))
+    return sample(with_cells(documents, language, seed), targets, kept)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Sampling probabilities that bring all documents to flatter shares of sources, languages and topics."""
-    return mix(table(spark, folder, "documents")).select("doc_id", "_mix.*")
+    """Sampling probabilities that bring all documents to flatter shares of sources, languages and topics.
+
+    Texts are not part of the result, so their cells are saved and each text is read for its topic once.
+    """
+    cells = with_cells(table(spark, folder, "documents")).select(F.struct("_row.doc_id").alias("_row"), "_cell")
+    return sample(saved(cells, "mix-documents")).select("doc_id", "_mix.*")

@@ -24,9 +24,9 @@ ROUNDS_A_STEP = 4   # between looks at the distance
 CLOSE = 0.001       # relative distance of any margin from its target at which raking stops
 NONE = "(none)"
 BYTES_A_TOKEN = 4
-WORD_GAP = r"[^\p{L}\p{M}]+"
+WORD_GAP = r"[\x00-@\[-`{-\x7F]+"
 TOPICS = 16         # per language
-WIDEST = 0.1        # share of a language's documents that may hold a topic word
+WIDEST = 0.001      # share of a language's words that a topic word may make up
 
 
 def n_tokens(text: Column) -> Column:
@@ -35,22 +35,22 @@ def n_tokens(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of letters of any script; an empty one can come first or last."""
+    """The runs between ASCII signs, digits and spaces; an empty one can come first or last."""
     return F.split(text, WORD_GAP)
 
 
 def topic_words(documents: DataFrame, most: int = TOPICS, widest: float = WIDEST) -> DataFrame:
-    """One row per ``language``: the ``topics``, each named by its word, commonest first.
+    """One row per ``language``: its ``topics``, each named by its word, commonest first.
 
-    ``documents`` have ``language`` and ``text`` in lower case.  A topic word is one of the ``most``
-    commonest words that at most the share ``widest`` of the language's documents hold,
-    so words that every text needs name no topic.  All documents are counted.
+    ``documents`` have ``language`` and ``text`` in lower case.  A topic word is one of
+    the ``most`` commonest words that make up at most the share ``widest`` of all words
+    of the language, so words that every text needs name no topic.  All texts are counted.
     """
-    each = documents.where("text IS NOT NULL").select("language", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    counts = each.where("word != ''").groupBy("language", "word").agg(F.count(F.lit(1)).alias("n"))
-    sizes = documents.where("text IS NOT NULL").groupBy("language").agg(F.count(F.lit(1)).alias("documents"))
+    each = documents.select("language", F.explode(words(F.col("text"))).alias("word")).where("word != ''")
+    counts = saved(each.groupBy("language", "word").agg(F.count(F.lit(1)).alias("n")), "mix-words")
+    sizes = counts.groupBy("language").agg(F.sum("n").alias("words"))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "word")
-    first = counts.join(sizes, "language").where(F.col("n") <= F.col("documents") * widest).withColumn("nth", F.row_number().over(order)).where(
+    first = counts.join(sizes, "language").where(F.col("n") <= F.col("words") * widest).withColumn("nth", F.row_number().over(order)).where(
         F.col("nth") <= most)
     return first.groupBy("language").agg(F.array_sort(F.collect_list(F.struct("nth", "word"))).getField("word").alias("topics"))
 

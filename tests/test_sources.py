@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from wavecast.operators.pruning import prune_columns, routing_columns
 from wavecast.sources.json_feed import flatten, scan_json_deliveries
 from wavecast.sources.tables import SchemaMismatch, check_schema
-from wavecast.sources.zipped import scan_zip_deliveries
+from wavecast.sources.zipped import array_items, member_records, scan_zip_deliveries
 
 SCHEMA = T.StructType([
     T.StructField("resp_token", T.StringType()),
@@ -50,6 +50,23 @@ def test_zip_archives_all_read(spark):
     assert sorted(r.resp_token for r in out.collect()) == ["t0", "t1"]
 
 
+def test_a_packed_file_is_read_piece_by_piece():
+    records = [{"resp_token": f"t{k}", "answer": "é],[{" * (k % 7)} for k in range(2000)] + [{"long": "x" * 5000}]
+    text = io.StringIO(json.dumps(records, indent=1)[1:])
+    items = array_items(text, piece=100)
+    assert json.loads(next(items)) == records[0]
+    assert text.tell() <= 200  # the rest is still packed
+    assert [json.loads(i) for i in items] == records[1:]
+
+
+def test_packed_files_hold_arrays_or_lines():
+    assert list(member_records(io.StringIO('\n [ ]\n'))) == []
+    assert list(member_records(io.StringIO('\n{"a": 1}\n\n {"a": 2}'))) == ['{"a": 1}', '{"a": 2}']
+    for broken in ('[{"a": 1}', '[{"a": 1} {"a": 2}]', '[{"a": 1}] 2', '{"a": 1}\n{"a"'):
+        with pytest.raises(json.JSONDecodeError):
+            list(member_records(io.StringIO(broken)))
+
+
 def test_schema_check_rejects_changed_files(spark):
     root = tempfile.mkdtemp(prefix="wavecast-schema-")
     path = os.path.join(root, "t.parquet")

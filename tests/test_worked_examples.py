@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ from wavecast.operators import rolling as rol
 from wavecast.operators.constructs import Construct, construct_ratings, finalise_dimensions
 from wavecast.operators.ids import position_within
 from wavecast.operators.archive import archive_checks
-from wavecast.operators.imputation import Answers, Fit, clamp, em_impute
+from wavecast.operators.imputation import Answers, Fit, clamp, em_impute, impute_groups, whole_groups
 from wavecast.operators.filters import require_keys
 from wavecast.operators.scoring import pulse_band, standard_score, touchpoints
 from wavecast.operators.stacking import stack_slots
@@ -346,3 +347,31 @@ def test_imputation_accuracy_of_a_mean_nobody_can_beat(spark):
     errors = [(sum(x for x in answers[:5] if x != a) / 4 - a) ** 2 for a in answers[:5]]
     assert [(r.battery, r.answers, r.predicted) for r in found] == [("t", 5, 5)]
     assert found[0].rmse == found[0].mean_rmse == pytest.approx((sum(errors) / 5) ** 0.5, abs=1e-6)
+
+
+def test_groups_fitted_together_get_what_each_gets_alone(monkeypatch):
+    rng = np.random.default_rng(3)
+    sizes = np.array([60, 1, 200, 40, 90, 3])
+    x = rng.normal(4, 1, (sizes.sum(), 5)) @ (np.eye(5) + 0.4)
+    x[rng.random(x.shape) < 0.25] = np.nan
+    groups = np.split(x, np.cumsum(sizes)[:-1])
+    groups[3][:, 2] = np.nan             # never answered
+    groups[4][:, 1] = groups[4][:, 0]    # singular
+    alone = []
+    for group in groups:
+        answers, fit = Answers(group), Fit(5)
+        while not fit.done:
+            fit.advance(fit.measure(answers))
+        alone.append(fit.fill(answers))
+    begun = []
+    monkeypatch.setattr("wavecast.operators.imputation.Fit", lambda *a: begun.append(a) or Fit(*a))
+    np.testing.assert_allclose(impute_groups(np.concatenate(groups), sizes), np.concatenate(alone), atol=1e-6)
+    assert len(begun) <= 4  # regular groups share their rounds
+
+
+def test_tables_of_whole_groups_cut_none():
+    keys = [None, None, 1, 1, 1, 1, 1, 2, 3, 3]
+    rows = pa.table({"g": pa.array(keys, pa.int32())})
+    found = [t.column("g").to_pylist() for t in whole_groups(iter(rows.to_batches(max_chunksize=2)), ("g",), 3)]
+    assert sum(found, []) == keys and len(found) > 1
+    assert not any(a[-1] == b[0] for a, b in zip(found, found[1:]))

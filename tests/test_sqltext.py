@@ -45,6 +45,11 @@ def test_parse_and_clean_item_match_column_versions(spark):
     assert [tuple(r) for r in cols] == [tuple(r) for r in text]
 
 
+def test_an_answer_is_read_once_however_it_is_used():
+    for sql in (sq.clean_item("answer", T.StringType()), sq.parse_int("answer"), sq.parse_whole("answer")):
+        assert sql.count("answer") == sql.count("RLIKE") == 1
+
+
 def test_distinct_cells_canonicalises_mixed_spellings(spark):
     # Made-up folders: the same number spelt three ways, text, nulls and a fraction.
     cur = spark.createDataFrame([("5", 1.0), ("5.0", 2.5), ("abc", None), (None, 1.0)], "v string, w double")

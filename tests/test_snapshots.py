@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wavecast.operators.archive import ArchiveViolation, replace_wave
 from wavecast.operators.joins import one_per_key
 from wavecast.operators.scoring import standardise_scores
-from wavecast.plans import reports, run
+from wavecast.plans import publish, reports, run
 from wavecast.sources import snapshots
 from wavecast.sources.json_feed import scan_raw_records
 
@@ -110,3 +110,8 @@ def test_the_last_score_version_is_the_history(spark, data_dir, tmp_path):
 def rows_equal(a, b):
     one, two = ({tuple(r)[:4]: tuple(r)[4:] for r in x.collect()} for x in (a, b))
     return one.keys() == two.keys() and all(x == pytest.approx(y, abs=2e-4) for k in one for x, y in zip(one[k], two[k]))
+
+
+def test_only_published_columns_are_saved_for_the_extracts(spark, data_dir):
+    rows = spark.createDataFrame([(1, 2, 3, 4)], "Global_id int, q206oe int, `unique_respondent_all_$` int, gender int")
+    assert publish.published_columns(spark, f"{data_dir}/sf0.001", rows).columns == ["Global_id", "unique_respondent_all_$", "gender"]

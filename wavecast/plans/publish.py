@@ -90,6 +90,12 @@ def driver_rows(spark: SparkSession, root: str, crt: int, seed: int = MODELING_S
     return sampled.withColumnRenamed("modeling_sample", "modeling_sample_$")
 
 
+def published_columns(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Driver rows without the columns that neither the driver nor the imputation extract publishes."""
+    names = {c.lower() for table in ("driver_file", "imputation_file") for c in contract_columns(inputs.output_columns(spark, root), table)}
+    return rows.select(*[f"`{c}`" for c in rows.columns if c.lower() in names | {"unique_respondent_all_$"}])
+
+
 def driver_file(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     columns = contract_columns(inputs.output_columns(spark, root), "driver_file")
     return conform_schema(rows, columns, "error", set(DRIVER_INTEGERS))

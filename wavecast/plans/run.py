@@ -77,7 +77,7 @@ def run_stage(spark: SparkSession, root: str, stage: str, folder: str, done: dic
     elif stage == "impute":
         tables = {stage: pub.imputed_scored(spark, root, table("score"))}
     else:
-        rows = cut_lineage(pub.driver_rows(spark, root, crt, seed, imputed=table("impute")))
+        rows = cut_lineage(pub.published_columns(spark, root, pub.driver_rows(spark, root, crt, seed, imputed=table("impute"))))
         tables = {stage: pub.driver_file(spark, root, rows), "imputation": pub.imputation_file(spark, root, rows)}
     for name, rows in tables.items():
         write_by_wave(rows, f"{folder}/{name}")

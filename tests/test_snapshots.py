@@ -75,6 +75,21 @@ def test_raw_records_keep_digits_case_and_nested_names(spark, tmp_path):
     assert found[None] == {"only_here": "true", "list": '["1","x"]'}
 
 
+def test_raw_records_are_read_line_by_line_in_one_pass(spark, tmp_path):
+    folder = tmp_path / "delivery_year=2023" / "delivery_month=1"
+    os.makedirs(folder)
+    # Made-up lines: names twice, half a character, objects deeper than the levels asked for.
+    (folder / "part.txt").write_text('{"b": {"x": {"y": [1.0, {"d": 2, "c": null}]}}, "a": "\\ud83d", "resp_token": "t", "a": 1}\n{}')
+    raw = scan_raw_records(spark, str(tmp_path), depth=1)
+    assert sorted(([tuple(f) for f in r.fields] for r in raw.collect()), key=len) == [
+        [], [("a", "1"), ("a", "?"), ("b.x", '{"y":["1.0",{"c":null,"d":"2"}]}'), ("resp_token", "t")]]
+    assert "variant" not in raw._jdf.queryExecution().toString()
+    for bad in ("[1]", "5", '{"a": {"b": 1, "b": 2}}', '{"a": '):
+        (folder / "part.txt").write_text(bad)
+        with pytest.raises(Exception):
+            scan_raw_records(spark, str(tmp_path)).collect()
+
+
 def test_a_resumed_run_equals_a_whole_one(spark, data_dir, tmp_path, monkeypatch):
     root = os.path.join(data_dir, "sf0.001")
     whole = spark.read.parquet(run.monthly_run(spark, root, run_dir=str(tmp_path / "whole"))["driver"]["driver"])

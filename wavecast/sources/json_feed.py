@@ -8,6 +8,13 @@ flattened into top-level columns.
 
 from __future__ import annotations
 
+import json
+import re
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +22,8 @@ from pyspark.sql import types as T
 from wavecast.operators.pruning import ROUTING_PATTERN
 from wavecast.sources.tables import WAVE_RESPONSES_SCHEMA
 
+LINES_TOGETHER = 512  # records that are Python objects at a time
+
 
 def delivery_folder(root: str, year: int, month: int) -> str:
     return f"{root.rstrip('/')}/{year}/{month}/raw_data"
@@ -48,8 +57,29 @@ def scan_json_deliveries(spark: SparkSession, root: str, year: int, month: int,
     return flatten(records)
 
 
-# What stands before a number outside of strings, and the number.
-_NUMBERS = r"""\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+def named_values(pairs: Iterable[tuple], depth: int, name: str = "") -> list[tuple[str, str]]:
+    """Names and texts of what an object holds, given as its pairs, and of objects ``depth`` levels inside it."""
+    found = [(name + k, v) for k, v in pairs if type(v) is str]
+    for key, value in [pair for pair in pairs if type(pair[1]) is not str]:
+        if type(value) is tuple and depth:
+            found += named_values(members(value).items(), depth - 1, f"{name}{key}.")
+        elif value is not None:
+            found.append((name + key, json.dumps(plain(value), ensure_ascii=False, separators=(",", ":"), sort_keys=True)))
+    return found
+
+
+def members(pairs: tuple) -> dict:
+    found = dict(pairs)
+    if len(found) < len(pairs):
+        raise ValueError(f"an object names a field twice: {[k for k, _ in pairs]}")
+    return found
+
+
+def plain(value):
+    """A value with its objects as dictionaries."""
+    if type(value) is tuple:
+        return {k: plain(v) for k, v in members(value).items()}
+    return [plain(v) for v in value] if type(value) is list else value
 
 
 def scan_raw_records(spark: SparkSession, root: str, depth: int = 4) -> DataFrame:
@@ -63,16 +93,38 @@ def scan_raw_records(spark: SparkSession, root: str, depth: int = 4) -> DataFram
     names that differ in case are different fields.  A line that is no JSON object fails the read.
     """
     lines = spark.read.schema("value string, delivery_year int, delivery_month int").text(root).where("trim(value) <> ''")
-    # As strings, numbers keep the digits they were delivered with.
-    found = lines.select("delivery_year", "delivery_month", F.regexp_replace("value", _NUMBERS, '$1"$2"').alias("_line")).selectExpr(
-        "delivery_year", "delivery_month", "transform(map_entries(from_json(_line, 'map<string,variant>', map('mode', 'FAILFAST'))), "
-        "e -> named_struct('name', e.key, 'value', e.value)) AS fields")
-    for _ in range(depth):
-        found = found.withColumn("fields", F.expr("""flatten(transform(fields, f -> CASE
-            WHEN try_cast(f.value AS map<string,variant>) IS NULL THEN array(f)
-            ELSE transform(map_entries(CAST(f.value AS map<string,variant>)), e -> named_struct('name', concat(f.name, '.', e.key), 'value', e.value)) END))"""))
-    text = F.transform("fields", lambda f: F.struct(f["name"].alias("name"), f["value"].cast("string").alias("value")))
-    found = found.withColumn("fields", F.array_sort(F.filter(text, lambda f: f["value"].isNotNull())))
-    token = F.filter("fields", lambda f: f["name"] == "resp_token")
-    return found.select("delivery_year", "delivery_month", F.try_element_at(token, F.lit(1))["value"].alias("resp_token"),
-                        F.filter("fields", lambda f: ~f["name"].rlike(ROUTING_PATTERN)).alias("fields"))
+    field = pa.struct([("name", pa.string()), ("value", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # As strings, numbers keep the digits they were delivered with.
+        decode = json.JSONDecoder(object_pairs_hook=tuple, parse_int=str, parse_float=str, parse_constant=str).decode
+        routing = lru_cache(100_000)(re.compile(ROUTING_PATTERN).match)
+
+        def record(line: str) -> list[tuple[str, str]]:
+            found = decode(line)
+            if type(found) is not tuple:
+                raise ValueError(f"no JSON object: {line[:100]}")
+            fields = sorted(named_values(found, depth))
+            if "\\u" in line:  # may be half a character, which no text can hold
+                fields = [tuple(t.encode(errors="replace").decode() for t in f) for f in fields]
+            return fields
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, LINES_TOGETHER):
+                some = batch.slice(start, LINES_TOGETHER)
+                tokens, ends, names, values = [], [0], [], []
+                for line in some.column("value").to_pylist():
+                    fields = record(line)
+                    token = fields[bisect_left(fields, ("resp_token",)):][:1]
+                    tokens.append(token[0][1] if token and token[0][0] == "resp_token" else None)
+                    kept = [f for f in fields if not routing(f[0])]
+                    names += [name for name, _ in kept]
+                    values += [value for _, value in kept]
+                    ends.append(len(names))
+                fields = pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(values, pa.string())], fields=list(field))
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("delivery_year"), some.column("delivery_month"), pa.array(tokens, pa.string()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), fields)],
+                    names=["delivery_year", "delivery_month", "resp_token", "fields"])
+
+    return lines.mapInArrow(run, "delivery_year int, delivery_month int, resp_token string, fields array<struct<name:string,value:string>>")

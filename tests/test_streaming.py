@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from wavecast.operators.filters import clean
@@ -31,3 +33,14 @@ def test_intake_is_the_same_for_late_files_and_after_a_restart(spark, data_dir,
     assert rows(stream_rating_intake(spark, str(source), out)) == expected
     assert rows(stream_rating_intake(spark, str(source), out)) == expected
     assert expected
+
+
+def test_many_small_files_make_few_batches(spark, data_dir, tmp_path):
+    delivered = wave_responses(spark, f"{data_dir}/sf0.001")
+    delivered.repartition(5).write.parquet(f"{tmp_path}/in/wave_responses.parquet")
+    expected = rows(clean(main_rating_rows(stack_main(first_deliveries(delivered)))))
+    for files, batches in ((3, 2), (None, 1)):
+        out = str(tmp_path / f"out{batches}")
+        size = {"files_per_batch": files} if files else {}
+        assert rows(stream_rating_intake(spark, f"{tmp_path}/in", out, **size)) == expected
+        assert sum(name.startswith("batch_id=") for name in os.listdir(f"{out}/ratings")) == batches

@@ -21,9 +21,11 @@ from wavecast.session import staging_path
 from wavecast.sources.deliveries import FOLDER, first_deliveries
 from wavecast.sources.tables import WAVE_RESPONSES_SCHEMA
 
+FILES_PER_BATCH = 64  # a batch takes seconds to plan and commit, however few its files
 
-def delivery_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The main feed's delivered records as a stream, ``files_per_batch`` files per micro-batch."""
+
+def delivery_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The main feed's delivered records as a stream, up to ``files_per_batch`` files per micro-batch."""
     return (
         spark.readStream.schema(WAVE_RESPONSES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -72,7 +74,7 @@ def intake_ratings(registry: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def stream_rating_intake(spark: SparkSession, root: str, out_path: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Build the main feed's clean rating rows incrementally from the delivery stream.
 
     Progress lives in the stream checkpoint under ``out_path``; a restart resumes
@@ -101,7 +103,7 @@ def monitor_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def delivery_monitor(spark: SparkSession, root: str, out_path: str | None = None,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per delivery folder: records, distinct tokens, late records and re-delivered tokens.
 
     The stream keeps one row per (folder, token); the per-folder figures are an

@@ -10,7 +10,7 @@ from wavecast.operators.joins import one_per_key
 from wavecast.plans.inputs import codebook
 from wavecast.session import staging_path
 from wavecast.sources.deliveries import FOLDER, first_deliveries
-from wavecast.streaming.intake import delivery_stream, run_batches, write_batch
+from wavecast.streaming.intake import FILES_PER_BATCH, delivery_stream, run_batches, write_batch
 
 COMPLETE = 3         # the main feed's delivered status of a complete interview
 TOLERANCE = 1e-6     # by which a share may stay below its target
@@ -59,7 +59,7 @@ def quota_state(responses: DataFrame, codebook_rows: DataFrame) -> DataFrame:
         still_needed(completes, total, F.col("target")).alias("still_needed"))
 
 
-def quota_progress(spark: SparkSession, root: str, out_path: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def quota_progress(spark: SparkSession, root: str, out_path: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Which age and gender groups lag behind the shares that weighting will need.
 
     Reads what has arrived since the last call with the same ``out_path`` and reports on
